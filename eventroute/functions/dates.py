@@ -13,15 +13,20 @@ depend on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventroute.operators.barrier import evaluate_once
+
 # Leading year-month-day hour:minute:second, six runs of ASCII digits.
 LENIENT_TIME_PATTERN = r"^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
 # The exact, zero-padded form a clean time has.
 STRICT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 SECONDS_PER_DAY = 86400
+# Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.
+LOWEST_SECOND = -719162 * SECONDS_PER_DAY
+HIGHEST_SECOND = 2932897 * SECONDS_PER_DAY - 1
 # Years the partition date can name (four-digit years).
 MIN_YEAR, MAX_YEAR = 1, 9999
 
@@ -30,22 +35,21 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _clock_fields(text: Column) -> Column:
-    """ARRAY of the six leading digit runs as BIGINT; elements NULL when there is no match."""
-    prefix = F.regexp_extract(text, LENIENT_TIME_PATTERN, 0)
-    return F.transform(F.split(prefix, "[-: ]"), lambda x: x.try_cast("bigint"))
+def clock_fields(time_text: Column | str) -> Column:
+    """ARRAY<BIGINT> of the six leading digit runs; elements NULL when there is no match."""
+    prefix = F.regexp_extract(_c(time_text), LENIENT_TIME_PATTERN, 0)
+    return F.split(prefix, "[-: ]").try_cast("array<bigint>")
 
 
-def lenient_epoch_seconds(time_text: Column | str) -> Column:
-    """Seconds since 1970-01-01 00:00:00 of a lenient time, NULL when unreadable.
+def epoch_seconds_from_fields(fields: Column | str) -> Column:
+    """Seconds since 1970-01-01 00:00:00 of ``clock_fields`` output, NULL when out of range.
 
-    The wall-clock fields are taken as UTC, so the value is the instant the
-    text names when read as UTC.
+    Months roll into years first (counted from January 1970), then days and
+    clock fields roll forward from the first of the normalised month.  The
+    wall-clock fields are taken as UTC.
     """
-    parts = _clock_fields(_c(time_text))
+    parts = _c(fields)
     y, mo, d, h, mi, s = (F.get(parts, i) for i in range(6))
-    # Months roll into years first (counted from January 1970), then days and
-    # clock fields roll forward from the first of the normalised month.
     months = F.try_add(F.try_multiply(y - F.lit(1970), F.lit(12)), mo - F.lit(1))
     month_start = F.when(
         months.between((MIN_YEAR - 1970) * 12, (MAX_YEAR - 1970) * 12 + 11),
@@ -58,19 +62,39 @@ def lenient_epoch_seconds(time_text: Column | str) -> Column:
     return F.try_add(F.try_multiply(day_number, F.lit(SECONDS_PER_DAY)), clock)
 
 
-def lenient_date(time_text: Column | str) -> Column:
-    """DATE of a lenient time, NULL when unreadable."""
-    days = F.floor(lenient_epoch_seconds(time_text) / F.lit(SECONDS_PER_DAY))
-    return F.date_from_unix_date(
-        F.when(days.between(-719162, 2932896), days.cast("int"))
+def date_from_epoch_seconds(secs: Column | str) -> Column:
+    """DATE holding an epoch second, NULL outside years 1..9999."""
+    secs = _c(secs)
+    return F.when(
+        secs.between(LOWEST_SECOND, HIGHEST_SECOND),
+        F.date_from_unix_date(F.floor(secs / F.lit(SECONDS_PER_DAY)).cast("int")),
     )
 
 
-def lenient_instant(time_text: Column | str) -> Column:
-    """TIMESTAMP of a lenient time read as UTC wall clock, NULL when unreadable."""
-    secs = lenient_epoch_seconds(time_text)
-    lowest, highest = -719162 * SECONDS_PER_DAY, 2932897 * SECONDS_PER_DAY - 1
-    return F.timestamp_seconds(F.when(secs.between(lowest, highest), secs))
+def instant_from_epoch_seconds(secs: Column | str) -> Column:
+    """TIMESTAMP of an epoch second, NULL outside years 1..9999."""
+    secs = _c(secs)
+    return F.when(secs.between(LOWEST_SECOND, HIGHEST_SECOND), F.timestamp_seconds(secs))
+
+
+def with_lenient_time(
+    df: DataFrame, time_col: str, date_out: str | None = "date", instant_out: str | None = None
+) -> DataFrame:
+    """Add the ``dd-MM-yyyy`` partition date (and optionally the instant) of a time text column.
+
+    The text is matched once per row and the epoch second is evaluated once
+    (``evaluate_once``); the date and instant are cheap steps on top of it.
+    """
+    fields = df.withColumn("_time_fields", clock_fields(time_col))
+    out = evaluate_once(
+        fields, {"_time_secs": epoch_seconds_from_fields("_time_fields")}, keep=df.columns
+    )
+    if date_out is not None:
+        out = out.withColumn("_time_day", date_from_epoch_seconds("_time_secs"))
+        out = out.withColumn(date_out, partition_date_text("_time_day"))
+    if instant_out is not None:
+        out = out.withColumn(instant_out, instant_from_epoch_seconds("_time_secs"))
+    return out.drop("_time_secs", "_time_day")
 
 
 def partition_date_text(date: Column | str) -> Column:
@@ -85,11 +109,6 @@ def partition_date_text(date: Column | str) -> Column:
     )
 
 
-def partition_date(time_text: Column | str) -> Column:
-    """The ``dd-MM-yyyy`` partition date of a time text, NULL when unreadable."""
-    return partition_date_text(lenient_date(time_text))
-
-
 def partition_text_to_date(date_text: Column | str) -> Column:
     """Read a ``dd-MM-yyyy`` partition value back as a DATE, for range comparisons."""
     t = _c(date_text)

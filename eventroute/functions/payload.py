@@ -67,16 +67,22 @@ def as_object(v: Column | str) -> Column:
     return _c(v).try_cast(ENVELOPE_TYPE)
 
 
-def lift_children(doc: Column | str, wrapper: str) -> Column:
+def wrapper_object(doc: Column | str, wrapper: str) -> Column:
+    """``doc[wrapper]`` as a map when it is a JSON object, else NULL."""
+    return F.try_element_at(_c(doc), F.lit(wrapper)).try_cast(ENVELOPE_TYPE)
+
+
+def lift_children(doc: Column | str, wrapper: str, child: Column | str) -> Column:
     """Set each child of ``doc[wrapper]`` on the root, then remove ``wrapper``.
 
-    A same-named root key is replaced, JSON null included, and objects are
-    replaced whole.  A wrapper that is not an object (null, array, string,
-    number) contributes nothing but is still removed; a child named like the
-    wrapper is removed with it.
+    ``child`` is ``wrapper_object(doc, wrapper)``, passed as its own column so
+    it is evaluated once per row rather than once per key.  A same-named root
+    key is replaced, JSON null included, and objects are replaced whole.  A
+    wrapper that is not an object (null, array, string, number) contributes
+    nothing but is still removed; a child named like the wrapper is removed
+    with it.
     """
-    doc = _c(doc)
-    child = F.try_element_at(doc, F.lit(wrapper)).try_cast(ENVELOPE_TYPE)
+    doc, child = _c(doc), _c(child)
     kept = F.map_filter(
         doc,
         lambda k, _v: (k != F.lit(wrapper))
@@ -159,5 +165,9 @@ def with_routing(doc: Column | str, table: Column | str, date: Column | str) ->
 
 
 def to_json_text(doc: Column | str) -> Column:
-    """One-line JSON text of an envelope map; JSON nulls are kept."""
-    return F.to_json(_c(doc))
+    """One-line JSON text of an envelope map; JSON nulls are kept.
+
+    The map is turned into one variant object first, which serializes much
+    faster than a map of separate variants.
+    """
+    return F.to_json(F.to_variant_object(_c(doc)))

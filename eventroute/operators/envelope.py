@@ -13,10 +13,9 @@ The steps, per message:
 A message that fails a step gets the first ``error_reason`` that applies, in
 the order of ``REASONS``, and carries no table, date or record.
 
-The whole chain is one Catalyst plan of built-in expressions.  The parse is
-the expensive part, so its outputs pass an evaluation barrier (an ``inline`` of
-a one-element array): filters placed later are not pushed below it, where the
-optimizer would otherwise copy the parse into each filter.
+The whole chain is one Catalyst plan of built-in expressions.  The parse and
+the flattening are the expensive parts, so their outputs go through
+``evaluate_once``: later filters do not copy them.
 """
 
 from __future__ import annotations
@@ -25,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventroute.functions import payload as P
-from eventroute.functions.dates import partition_date
+from eventroute.functions.dates import with_lenient_time
+from eventroute.operators.barrier import evaluate_once
 from eventroute.operators.joins import DEFAULT_BROADCAST_ROWS, dimension_join
 
 MISSING_ENRICHED = "missing_enriched"
@@ -49,12 +49,6 @@ REASONS = [
 POSITION = ["topic", "partition", "offset"]
 
 
-def _barrier(df: DataFrame, keep: list[str], computed: dict[str, F.Column]) -> DataFrame:
-    """Project ``keep`` plus ``computed`` and stop later filters from being pushed below."""
-    packed = F.struct(*[F.col(c) for c in keep], *[e.alias(n) for n, e in computed.items()])
-    return df.select(F.inline(F.array(packed)))
-
-
 def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``parse_status`` and ``root`` (the body as ``MAP<STRING,VARIANT>``).
 
@@ -64,10 +58,10 @@ def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     text = P.decoded_text(value_col)
     staged = messages.withColumn("_text", text).withColumn("_wrapped", P.wrapped_parse("_text"))
     keep = [c for c in messages.columns]
-    out = _barrier(
+    out = evaluate_once(
         staged,
-        keep,
-        {
+        keep=keep,
+        computed={
             "parse_status": P.parse_outcome(value_col, "_text", "_wrapped"),
             "value_chars": F.char_length("_text").cast("bigint"),
             "root": P.as_object(P.body_value("_wrapped")),
@@ -87,24 +81,36 @@ def flatten_envelopes(parsed: DataFrame) -> DataFrame:
     ``flat`` is set only when both wrappers were present in turn.
     ``pre_reason`` is the first rejection reason that does not need the mapping.
     """
-    root = F.col("root")
-    has_enriched = P.has_key(root, "enriched")
-    step1 = P.lift_children(root, "enriched")
-    df = parsed.withColumn("_has_enriched", has_enriched).withColumn(
-        "_step1", F.when(F.col("_has_enriched"), step1)
+    df = parsed.withColumn("_has_enriched", P.has_key("root", "enriched")).withColumn(
+        "_enriched", P.wrapper_object("root", "enriched")
+    )
+    df = df.withColumn(
+        "_step1", F.when(F.col("_has_enriched"), P.lift_children("root", "enriched", "_enriched"))
     )
     df = df.withColumn("_has_parsed", P.has_key("_step1", "parsed")).withColumn(
-        "flat", F.when(F.col("_has_parsed"), P.lift_children("_step1", "parsed"))
+        "_parsed", P.wrapper_object("_step1", "parsed")
     )
-    df = df.withColumn("device_type_text", P.variant_text(P.field("flat", "device_type")))
-    df = df.withColumn("time_text", P.variant_text(P.field("flat", "time")))
+    df = df.withColumn(
+        "_flat", F.when(F.col("_has_parsed"), P.lift_children("_step1", "parsed", "_parsed"))
+    )
+    df = df.withColumn("_dt_text", P.variant_text(P.field("_flat", "device_type")))
     pre = (
         F.when(F.col("parse_status") != P.OK, F.col("parse_status"))
         .when(~F.col("_has_enriched"), F.lit(MISSING_ENRICHED))
         .when(~F.col("_has_parsed"), F.lit(MISSING_PARSED))
-        .when(F.col("device_type_text").isNull(), F.lit(MISSING_DEVICE_TYPE))
+        .when(F.col("_dt_text").isNull(), F.lit(MISSING_DEVICE_TYPE))
+    )
+    keep = [c for c in parsed.columns if c != "root"]
+    return evaluate_once(
+        df,
+        keep=keep,
+        computed={
+            "flat": F.col("_flat"),
+            "device_type_text": F.col("_dt_text"),
+            "time_text": P.variant_text(P.field("_flat", "time")),
+            "pre_reason": pre,
+        },
     )
-    return df.withColumn("pre_reason", pre).drop("_has_enriched", "_step1", "_has_parsed")
 
 
 def route_envelopes(
@@ -115,8 +121,9 @@ def route_envelopes(
     """Look up destinations and finish classification.
 
     ``mapping`` is ``(device_type, table)`` with one row per device type
-    (``current_mapping``).  Adds ``table``, ``date``, ``error_reason`` and
-    ``record``; the last three stay NULL for rejected messages.
+    (``current_mapping``).  Adds ``error_reason``, ``table``, ``date``,
+    ``doc`` (the routed envelope as a map) and ``record`` (``doc`` as JSON
+    text); all but the first stay NULL for rejected messages.
     """
     dim = mapping.select(
         F.col("device_type").alias("_dt"), F.col("table").alias("_mapped_table")
@@ -132,12 +139,12 @@ def route_envelopes(
     df = joined.withColumn("error_reason", reason)
     accepted = F.col("error_reason").isNull()
     df = df.withColumn("table", F.when(accepted, F.col("_mapped_table")))
-    df = df.withColumn("date", F.when(accepted, partition_date("time_text")))
-    df = df.withColumn(
-        "record",
-        F.when(accepted, P.to_json_text(P.with_routing("flat", "table", "date"))),
+    df = with_lenient_time(
+        df.withColumn("_time", F.when(accepted, F.col("time_text"))), "_time", "date"
     )
-    return df.drop("_dt", "_mapped_table")
+    df = df.withColumn("doc", F.when(accepted, P.with_routing("flat", "table", "date")))
+    df = df.withColumn("record", P.to_json_text("doc"))
+    return df.drop("_dt", "_mapped_table", "_time")
 
 
 def transform_envelopes(

@@ -38,6 +38,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
         except Exception:
             root = None
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage before running writing jobs"
