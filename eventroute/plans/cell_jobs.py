@@ -6,16 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventroute.operators import cells as C
+from eventroute.schemas import CELL_TABLE_SCHEMA
 from eventroute.session import fresh_dir
 from eventroute.sinks.catalog import publish_table, register_table, table_exists
 from eventroute.sources import tables as T
 
-from pyspark.sql.types import StructType
-
-CELL_TABLE_SCHEMA = StructType.fromDDL(
-    "row_key string, family string, qualifier string, value string, seq bigint, "
-    "writer string, version bigint"
-)
 VERSIONS_KEPT = 3
 
 

@@ -14,21 +14,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from eventroute.functions.dates import partition_text_to_date
+from eventroute.schemas import REJECTS_SCHEMA, WAREHOUSE_SCHEMA
 
-WAREHOUSE_SCHEMA = StructType.fromDDL(
-    "topic string, partition int, offset bigint, timestamp timestamp, record string, "
-    "table string, date string"
-)
 ROW_COLUMNS = ["topic", "partition", "offset", "timestamp", "record", "table", "date"]
 PARTITION_COLUMNS = ["table", "date"]
 
-REJECTS_SCHEMA = StructType.fromDDL(
-    "topic string, partition int, offset bigint, timestamp timestamp, value binary, "
-    "error_reason string"
-)
 
 
 def arrange_files(rows: DataFrame, files: str = "one") -> DataFrame:

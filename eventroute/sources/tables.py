@@ -12,7 +12,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+
+from eventroute.schemas import TOPIC_SCHEMA
 
 TOPIC_MESSAGES = "topic_messages"
 MAPPING_CELLS = "mapping_cells"
@@ -20,11 +21,6 @@ CELL_STORE = "cell_store"
 SOURCE_LINES = "source_lines"
 CONSUMER_COMMITS = "consumer_commits"
 
-TOPIC_SCHEMA = StructType.fromDDL(
-    "key binary, value binary, topic string, partition int, offset bigint, "
-    "timestamp timestamp, timestampType int"
-)
-
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
