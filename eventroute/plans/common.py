@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventroute.operators import envelope as E
 from eventroute.operators.mapping import current_mapping
+from eventroute.operators.spread import spread
 from eventroute.session import prepare_session
 from eventroute.sources import tables as T
 
@@ -35,7 +36,7 @@ def routed_positions(spark: SparkSession, base: str) -> DataFrame:
 def routed_deliveries(spark: SparkSession, base: str) -> DataFrame:
     """Every delivery (replayed copies included) classified and routed with the current mapping."""
     prepare_session(spark)
-    return E.transform_envelopes(T.topic_messages(spark, base), mapping_now(spark, base))
+    return E.transform_envelopes(spread(T.topic_messages(spark, base)), mapping_now(spark, base))
 
 
 def accepted(routed: DataFrame) -> DataFrame:

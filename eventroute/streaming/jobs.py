@@ -23,6 +23,7 @@ from eventroute.functions.dates import with_lenient_time
 from eventroute.operators import cells as C
 from eventroute.operators import envelope as E
 from eventroute.operators.mapping import current_mapping
+from eventroute.operators.spread import spread
 from eventroute.session import fresh_dir, prepare_session
 from eventroute.sinks import warehouse as W
 from eventroute.sources import tables as T
@@ -99,7 +100,7 @@ def route_batch(
     if batch.isEmpty():
         return 0
     prepare_session(spark)
-    routed = E.transform_envelopes(batch, current_mapping(mapping_cells_loader())).persist()
+    routed = E.transform_envelopes(spread(batch), current_mapping(mapping_cells_loader())).persist()
     try:
         W.overwrite_batch(routed, warehouse, batch_id)
         bad = routed.filter(F.col("error_reason").isNotNull()).withColumn(
