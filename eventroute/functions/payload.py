@@ -121,15 +121,20 @@ def variant_text(v: Column | str) -> Column:
 
 
 def json_type(v: Column | str) -> Column:
-    """JSON type of a variant: string, integer, fraction, boolean, object, array or null."""
+    """JSON type of a map value: string, integer, fraction, boolean, object, array or null.
+
+    A SQL NULL map value (as routing writes for a NULL date) is JSON null.
+    Integers that fit 64 bits are stored as BIGINT and larger ones as
+    DECIMAL(p,0) with p >= 19; a number written with a fraction part is a
+    DECIMAL of smaller precision even when that part is zero (``10.0``).
+    """
     shape = F.schema_of_variant(_c(v))
     return (
-        F.when(_c(v).isNull(), F.lit(None).cast("string"))
-        .when(shape == "VOID", F.lit("null"))
+        F.when(_c(v).isNull() | (shape == "VOID"), F.lit("null"))
         .when(shape == "STRING", F.lit("string"))
         .when(shape == "BOOLEAN", F.lit("boolean"))
         .when(shape.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
-        .when(shape.startswith("DECIMAL") & shape.endswith(",0)"), F.lit("integer"))
+        .when(shape.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)$"), F.lit("integer"))
         .when(shape.startswith("DECIMAL") | shape.isin("DOUBLE", "FLOAT"), F.lit("fraction"))
         .when(shape.startswith("OBJECT"), F.lit("object"))
         .when(shape.startswith("ARRAY"), F.lit("array"))
