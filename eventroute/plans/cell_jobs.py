@@ -75,7 +75,7 @@ def cells_compact_versions(spark: SparkSession, base: str, n: int = VERSIONS_KEP
     register_table(spark, name, root + "/v1", CELL_TABLE_SCHEMA)
     kept = C.newest_versions(spark.table(name), n).drop("rank")
     kept.select(*CELL_TABLE_SCHEMA.fieldNames()).write.parquet(root + "/v2")
-    publish_table(spark, name, root + "/v2")
+    publish_table(spark, name, root + "/v2", CELL_TABLE_SCHEMA)
     return spark.table(name).select(*C.CELL_TABLE_COLUMNS)
 
 

@@ -1,9 +1,11 @@
-"""Catalog tables whose storage folder can be switched in one metadata step.
+"""Named tables whose storage folder can be switched in one catalog step.
 
 Rewrites (compaction, version pruning) write a complete new folder and then
-point the table at it with ``ALTER TABLE ... SET LOCATION``.  Readers resolve
-the table name at query start, so they see the old files or the new ones,
-never a mix or a half-written partition.
+point the name at it with ``CREATE OR REPLACE VIEW``: a single catalog update.
+Readers resolve the name when their query starts, so they see the old files
+or the new ones, never a mix or a half-written partition.  The view reads the
+folder directly, so partition folders are discovered from storage and no
+per-partition catalog entries can go stale.
 """
 
 from __future__ import annotations
@@ -18,6 +20,13 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _view_sql(name: str, path: str, schema: StructType) -> str:
+    cols = ", ".join(
+        f"CAST({_quote(f.name)} AS {f.dataType.simpleString()}) AS {_quote(f.name)}" for f in schema.fields
+    )
+    return f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT {cols} FROM parquet.{_quote(path)}"
+
+
 def register_table(
     spark: SparkSession,
     name: str,
@@ -25,19 +34,17 @@ def register_table(
     schema: StructType,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Register the Parquet folder ``path`` as table ``name`` (replacing an older entry)."""
-    cols = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    parts = f" PARTITIONED BY ({', '.join(_quote(p) for p in partition_by)})" if partition_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.sql(f"CREATE TABLE {_quote(name)} ({cols}) USING parquet{parts} LOCATION '{path}'")
-    if partition_by:
-        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
-
-
-def publish_table(spark: SparkSession, name: str, new_path: str) -> None:
-    """Point table ``name`` at the complete folder ``new_path``."""
-    spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{new_path}'")
-    spark.catalog.refreshTable(name)
+    """Name the Parquet folder ``path`` as ``name``.
+
+    ``partition_by`` lists the partition folder levels; they are discovered
+    from storage on every read.
+    """
+    spark.sql(_view_sql(name, path, schema))
+
+
+def publish_table(spark: SparkSession, name: str, new_path: str, schema: StructType) -> None:
+    """Point ``name`` at the complete folder ``new_path`` in one catalog update."""
+    spark.sql(_view_sql(name, new_path, schema))
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
