@@ -44,6 +44,7 @@ def run_until_drained(query: StreamingQuery) -> None:
 
 def _start(df_stream: DataFrame, checkpoint: str, batch_fn: Callable, mode: str = "append",
            trigger: dict | None = None) -> StreamingQuery:
+    prepare_session(df_stream.sparkSession)
     writer = df_stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(batch_fn)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -95,11 +96,13 @@ def route_batch(
 
     The mapping is read afresh for every batch, so edits apply from the next
     batch without a restart; one snapshot serves every sink of the batch.
-    Empty batches write nothing.  Returns the batch's row count.
+    Empty batches write nothing.  Returns the batch's row count.  A stream's
+    batches run in the query's own session, so the parser settings are
+    applied to that session.
     """
     if batch.isEmpty():
         return 0
-    prepare_session(spark)
+    prepare_session(batch.sparkSession)
     routed = E.transform_envelopes(spread(batch), current_mapping(mapping_cells_loader())).persist()
     try:
         W.overwrite_batch(routed, warehouse, batch_id)
@@ -202,6 +205,7 @@ def stream_dedup_records(spark: SparkSession, base: str) -> DataFrame:
     """Emit each topic position once however far apart its copies arrive; read back."""
     root = fresh_dir(spark, "dedup")
     stream = T.topic_stream(spark, base).dropDuplicates(POSITION)
+    prepare_session(spark)
     query = (
         stream.select(*POSITION, "key", "value", "timestamp")
         .writeStream.format("parquet")
