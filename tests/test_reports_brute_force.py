@@ -354,3 +354,29 @@ def test_preview_is_first_twenty(spark, routed):
         sorted((r["topic"], r["partition"], r["offset"]) for r in acc)
     assert [json.loads(r["record"]) for r in sorted(got, key=lambda x: (x["topic"], x["partition"], x["offset"]))] == \
         [r["record"] for r in sorted(acc, key=lambda x: (x["topic"], x["partition"], x["offset"]))]
+
+
+def test_landing_file_validation(spark, routed):
+    from eventroute.plans import landing_jobs
+
+    base, _ = routed
+    lines = pq.read_table(f"{base}/source_lines.parquet").to_pylist()
+    per = collections.defaultdict(lambda: collections.Counter())
+    seen = collections.defaultdict(set)
+    for line in sorted(lines, key=lambda r: (r["path"], r["line_no"])):
+        v, c = line["value"], per[line["path"]]
+        body = v[1:] if v.startswith("﻿") else v
+        c["lines"] += 1
+        blank = body.strip() == ""
+        comment = not blank and body.strip().startswith("#")
+        c["blank"] += blank
+        c["comment"] += comment
+        c["bom"] += v.startswith("﻿")
+        c["crlf"] += v.endswith("\r")
+        c["repeated"] += v in seen[line["path"]]
+        seen[line["path"]].add(v)
+        c["not_object"] += not blank and not comment and R.parse_body(body)[0] != "ok"
+        c["replacement"] += "�" in v
+    cols = ["lines", "blank", "comment", "bom", "crlf", "repeated", "not_object", "replacement"]
+    expected = sorted(((p, *[c[k] for k in cols]) for p, c in per.items()), key=repr)
+    assert _rows(landing_jobs.landing_file_validation(spark, base)) == expected
