@@ -10,6 +10,7 @@ from eventroute.operators import envelope as E
 from eventroute.operators.spread import spread
 from eventroute.session import fresh_dir, prepare_session
 from eventroute.sources import tables as T
+from eventroute.sources.text import read_lines, write_lines
 
 BOM = "﻿"
 REPLACEMENT = "�"
@@ -59,3 +60,14 @@ def landing_file_validation(spark: SparkSession, base: str) -> DataFrame:
     return per_file.join(repeats, "path").select(
         "path", "lines", "blank", "comment", "bom", "crlf", "repeated", "not_object", "replacement"
     )
+
+
+def text_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Write the landing lines out as text files and scan them back, one row per line.
+
+    Blank and repeated lines survive the round trip; returns the file each
+    line was read from and the line text.
+    """
+    folder = fresh_dir(spark, "text-scan")
+    write_lines(T.source_lines(spark, base), folder)
+    return read_lines(spark, folder)

@@ -87,12 +87,12 @@ def route_batch(
     batch: DataFrame,
     batch_id: int,
     mapping_cells_loader: Callable[[], DataFrame],
-    warehouse: str,
-    rejects: str,
+    warehouse: str | None,
+    rejects: str | None,
     cells: str | None,
     writer: str,
 ) -> int:
-    """Route one micro-batch and write it to the warehouse, rejects and (optionally) cells.
+    """Route one micro-batch and write it to the warehouse, rejects and cells (each optional).
 
     The mapping is read afresh for every batch, so edits apply from the next
     batch without a restart; one snapshot serves every sink of the batch.
@@ -105,15 +105,17 @@ def route_batch(
     prepare_session(batch.sparkSession)
     routed = E.transform_envelopes(spread(batch), current_mapping(mapping_cells_loader())).persist()
     try:
-        W.overwrite_batch(routed, warehouse, batch_id)
-        bad = routed.filter(F.col("error_reason").isNotNull()).withColumn(
-            "batch", F.lit(batch_id).cast("bigint")
-        )
-        (
-            bad.select("topic", "partition", "offset", "timestamp", "value", "error_reason", "batch")
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch", "error_reason").parquet(rejects)
-        )
+        if warehouse is not None:
+            W.overwrite_batch(routed, warehouse, batch_id)
+        if rejects is not None:
+            bad = routed.filter(F.col("error_reason").isNotNull()).withColumn(
+                "batch", F.lit(batch_id).cast("bigint")
+            )
+            (
+                bad.select("topic", "partition", "offset", "timestamp", "value", "error_reason", "batch")
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch", "error_reason").parquet(rejects)
+            )
         if cells is not None:
             ok = routed.filter(F.col("error_reason").isNull())
             C.write_cells(C.records_as_cells(ok, "record", F.lit(batch_id), writer), cells)
@@ -226,9 +228,27 @@ def stream_cells_upsert(spark: SparkSession, base: str) -> DataFrame:
     def write(batch: DataFrame, batch_id: int) -> None:
         route_batch(
             spark, batch, batch_id, lambda: T.mapping_cells(spark, base),
-            root + "/warehouse", root + "/rejects", root + "/cells", "stream:cells",
+            None, None, root + "/cells", "stream:cells",
         )
 
     run_until_drained(_start(stream, root + "/checkpoint", write))
     current = C.current_cells(C.read_cells(spark, root + "/cells"))
     return current.select("row_key", "value")
+
+
+def topic_pattern_stream(spark: SparkSession, base: str, prefix: str = "logs") -> DataFrame:
+    """Subscribe to every topic matching ``prefix`` (any case) and return what the stream read.
+
+    The records pass unchanged to a checkpointed Parquet sink, which is read back.
+    """
+    root = fresh_dir(spark, "pattern-stream")
+    stream = S.select_topics(T.topic_stream(spark, base), prefix)
+    query = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", root + "/checkpoint")
+        .option("path", root + "/out")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_until_drained(query)
+    return spark.read.schema(T.TOPIC_SCHEMA).parquet(root + "/out")

@@ -380,3 +380,29 @@ def test_landing_file_validation(spark, routed):
     cols = ["lines", "blank", "comment", "bom", "crlf", "repeated", "not_object", "replacement"]
     expected = sorted(((p, *[c[k] for k in cols]) for p, c in per.items()), key=repr)
     assert _rows(landing_jobs.landing_file_validation(spark, base)) == expected
+
+
+def test_per_record_outputs(spark, routed):
+    base, ro = routed
+    pos = ro.positions
+    status = {(r["topic"], r["partition"], r["offset"]): (r["status"], r["value_chars"])
+              for r in EJ.message_parse_status(spark, base).collect()}
+    assert status == {k: (v["status"], v["value_chars"]) for k, v in pos.items()}
+    flat = {(r["topic"], r["partition"], r["offset"]): json.loads(r["flat"])
+            for r in EJ.envelope_flatten(spark, base).collect()}
+    assert flat == {k: v["flat"] for k, v in pos.items() if v["flat"] is not None}
+    texts = {(r["topic"], r["partition"], r["offset"]): (r["device_type_text"], r["time_text"])
+             for r in EJ.field_text_coerce(spark, base).collect()}
+    assert texts == {k: (v["device_type_text"], v["time_text"]) for k, v in pos.items() if v["flat"] is not None}
+    dates = {(r["topic"], r["partition"], r["offset"]): (r["time_text"], r["date"])
+             for r in EJ.partition_date_lenient(spark, base).collect()}
+    assert dates == {k: (v["time_text"], R.lenient_date(v["time_text"])) for k, v in pos.items()
+                     if v["flat"] is not None and v["time_text"] is not None}
+    routes = {(r["topic"], r["partition"], r["offset"]): (r["device_type_text"], r["table"], r["date"])
+              for r in EJ.route_record(spark, base).collect()}
+    assert routes == {k: (v["device_type_text"], ro.mapping.get(v["device_type_text"]), R.lenient_date(v["time_text"]))
+                      for k, v in pos.items()
+                      if v["flat"] is not None and v["device_type_text"] is not None and v["time_text"] is not None}
+    js = {(r["topic"], r["partition"], r["offset"]): json.loads(r["json"])
+          for r in EJ.routed_record_json(spark, base).collect()}
+    assert js == {k: v["record"] for k, v in pos.items() if v["error_reason"] is None}

@@ -108,3 +108,20 @@ def test_stream_cells_keep_at_most_one_per_key(spark, staged):
     assert 0 < len(got) <= 100
     assert len({r["row_key"] for r in got}) == len(got)
     assert all(json.loads(r["value"])["table"] for r in got)
+
+
+def test_pattern_stream_reads_matching_topics(spark, staged):
+    folder, rows, _ = staged
+    got = S.topic_pattern_stream(spark, folder, "cdrs").collect()
+    want = [r for r in rows if r["topic"] in ("cdrs", "cdrs3")]
+    assert len(got) == len(want)
+    assert collections.Counter((r["topic"], r["partition"], r["offset"]) for r in got) == \
+        collections.Counter((r["topic"], r["partition"], r["offset"]) for r in want)
+
+
+def test_text_scan_round_trip(spark, odd):
+    from eventroute.plans import landing_jobs
+
+    got = collections.Counter(r["value"] for r in landing_jobs.text_scan(spark, odd).collect())
+    want = collections.Counter(r["value"] for r in pq.read_table(f"{odd}/source_lines.parquet").to_pylist())
+    assert got == want
