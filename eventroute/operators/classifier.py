@@ -9,7 +9,7 @@ Features of a flattened envelope (device_type, table and date excluded):
 Training is two group-bys (per label, per label and feature).  Scoring joins
 each record's features to the per-feature weights and sums per (record,
 label); only labels sharing a feature with the record are scored.  The model
-is a DataFrame: nothing passes through the driver.
+is a DataFrame: nothing passes through the Spark driver.
 """
 
 from __future__ import annotations

@@ -36,7 +36,7 @@ def current_mapping(cells: DataFrame) -> DataFrame:
     The newest cell per device type wins, a Delete beating a Put at an equal
     version; a winning Delete or empty value means "no destination".  One
     partial-aggregated group-by, so the mapping table's size never reaches the
-    driver.
+    Spark driver.
     """
     ranked = destination_cells(cells).select(
         "row_key",

@@ -30,7 +30,7 @@ def infer_table_schemas(spark: SparkSession, routed: DataFrame, stage_path: str)
     ``array<T>``, objects ``struct<...>`` with sorted fields, null-only fields
     ``string``, other mixes ``string``; fields holding only empty objects
     vanish.  Inference is a distributed scan per table; only the schema, never
-    the rows, reaches the driver.  Key case is kept (``Date`` and ``date`` are
+    the rows, reaches the Spark driver.  Key case is kept (``Date`` and ``date`` are
     separate fields).
     """
     staged = routed.select(

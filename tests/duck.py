@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the input tables and compare results order-insensitively."""
+"""Run expected-result SQL in DuckDB over the input tables and compare results order-insensitively."""
 
 from __future__ import annotations
 
