@@ -24,17 +24,19 @@ def top_level_fields(df: DataFrame, doc: str, keep: list[str]) -> DataFrame:
 def infer_table_schemas(spark: SparkSession, routed: DataFrame, stage_path: str) -> DataFrame:
     """``(table, field, data_type)`` inferred by Spark's JSON reader, one schema per table.
 
-    Accepted records are staged as JSON lines split by a hash of their table,
-    and each table's folder is read with schema inference: integers become
-    ``bigint``, fractions ``double`` (mixed with integers too), arrays
-    ``array<T>``, objects ``struct<...>`` with sorted fields, null-only fields
-    ``string``, other mixes ``string``; fields holding only empty objects
-    vanish.  Inference is a distributed scan per table; only the schema, never
-    the rows, reaches the Spark driver.  Key case is kept (``Date`` and ``date`` are
-    separate fields).
+    Accepted records (``doc``, the routed map) are staged as JSON lines split
+    by a hash of their table, with numbers written with a fraction part kept
+    as fractions (``P.fractions_as_doubles``).  Each table's folder is then
+    read with schema inference: integers become ``bigint``, fractions
+    ``double`` (mixed with integers too), arrays ``array<T>``, objects
+    ``struct<...>`` with sorted fields, null-only fields ``string``, other
+    mixes ``string``; fields holding only empty objects vanish.  Inference is
+    a distributed scan per table; only the schema, never the rows, reaches the
+    Spark driver.  Key case is kept (``Date`` and ``date`` are separate fields).
     """
+    typed_text = P.to_json_text(F.transform_values("doc", lambda _k, v: P.fractions_as_doubles(v)))
     staged = routed.select(
-        F.col("record").alias("value"), F.abs(F.xxhash64("table")).cast("string").alias("_tid")
+        typed_text.alias("value"), F.abs(F.xxhash64("table")).cast("string").alias("_tid")
     )
     staged.write.mode("overwrite").partitionBy("_tid").text(stage_path)
     tables = routed.select("table", F.abs(F.xxhash64("table")).cast("string").alias("_tid")).distinct()

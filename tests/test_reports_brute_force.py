@@ -406,3 +406,66 @@ def test_per_record_outputs(spark, routed):
     js = {(r["topic"], r["partition"], r["offset"]): json.loads(r["json"])
           for r in EJ.routed_record_json(spark, base).collect()}
     assert js == {k: v["record"] for k, v in pos.items() if v["error_reason"] is None}
+
+
+def _kind(v):
+    if v is None:
+        return ("null",)
+    if isinstance(v, bool):
+        return ("boolean",)
+    if isinstance(v, int):
+        return ("bigint",)
+    if isinstance(v, float):
+        return ("double",)
+    if isinstance(v, str):
+        return ("string",)
+    if isinstance(v, list):
+        t = ("null",)
+        for x in v:
+            t = _merge(t, _kind(x))
+        return ("array", t)
+    return ("struct", {k: _kind(x) for k, x in v.items()})
+
+
+def _merge(a, b):
+    if a[0] == "null":
+        return b
+    if b[0] == "null":
+        return a
+    if a[0] == b[0] == "array":
+        return ("array", _merge(a[1], b[1]))
+    if a[0] == b[0] == "struct":
+        fields = dict(a[1])
+        for k, t in b[1].items():
+            fields[k] = _merge(fields[k], t) if k in fields else t
+        return ("struct", fields)
+    if a == b:
+        return a
+    if {a[0], b[0]} == {"bigint", "double"}:
+        return ("double",)
+    return ("string",)
+
+
+def _render(t):
+    """SQL type name, or None for a type that holds only empty objects."""
+    if t[0] == "null":
+        return "string"
+    if t[0] == "array":
+        inner = _render(t[1])
+        return None if inner is None else f"array<{inner}>"
+    if t[0] == "struct":
+        parts = [(k, _render(x)) for k, x in sorted(t[1].items())]
+        parts = [(k, r) for k, r in parts if r is not None]
+        return f"struct<{','.join(f'{k}:{r}' for k, r in parts)}>" if parts else None
+    return t[0]
+
+
+def test_inferred_types(spark, routed):
+    base, ro = routed
+    types = {}
+    for r in ro.accepted_positions():
+        for k, v in r["record"].items():
+            key = (r["table"], k)
+            types[key] = _merge(types[key], _kind(v)) if key in types else _kind(v)
+    expected = sorted(((t, f, _render(k)) for (t, f), k in types.items() if _render(k) is not None), key=repr)
+    assert _rows(SJ.json_schema_infer(spark, base), ["table", "field", "data_type"]) == expected
