@@ -43,13 +43,14 @@ def host_daily_activity(spark: SparkSession, base: str) -> DataFrame:
 def host_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Each host's records split into sessions at gaps longer than thirty minutes.
 
-    Ordered per host in day slices, so a host sending a third of all records
-    is spread over as many tasks as it has active days.
+    Ordered per host in hour slices, so a host sending a third of all records
+    is spread over as many tasks as it has active hours; a session crossing
+    slice boundaries is stitched through a one-row-per-slice summary.
     """
     rows = _host(accepted(routed_positions(spark, base))).filter(F.col("host").isNotNull())
     rows = rows.select("host", "timestamp", F.unix_micros("timestamp").alias("_us"))
-    day = F.floor(F.col("_us") / F.lit(86_400_000_000))
-    prev = with_previous(rows, ["host"], "_us", day, ["_us"])
+    hour = F.floor(F.col("_us") / F.lit(3_600_000_000))
+    prev = with_previous(rows, ["host"], "_us", hour, ["_us"])
     starts = prev.withColumn(
         "_start",
         F.when(
@@ -58,7 +59,7 @@ def host_sessions(spark: SparkSession, base: str) -> DataFrame:
             F.col("_us"),
         ),
     )
-    labelled = with_running_max(starts, ["host"], "_us", day, "_start", "_session")
+    labelled = with_running_max(starts, ["host"], "_us", hour, "_start", "_session")
     return labelled.groupBy("host", "_session").agg(
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("session_end"),
