@@ -125,3 +125,44 @@ def test_text_scan_round_trip(spark, odd):
     got = collections.Counter(r["value"] for r in landing_jobs.text_scan(spark, odd).collect())
     want = collections.Counter(r["value"] for r in pq.read_table(f"{odd}/source_lines.parquet").to_pylist())
     assert got == want
+
+
+def test_mapping_edit_applies_from_next_batch(spark, staged):
+    """syslog is remapped between two runs of the stream; only later batches see it."""
+    import pyarrow as pa
+
+    folder, rows, _ = staged
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in os.listdir(folder):
+        if not name.startswith("topic_messages_part") or name.endswith("part0.parquet"):
+            shutil.copy(os.path.join(folder, name), work)
+    root = fresh_dir(spark, "remap")
+    S.run_until_drained(S.start_route_ingest(spark, work, root, "logs", max_files_per_trigger=1))
+    before = {(r["topic"], r["partition"], r["offset"]): r["table"]
+              for r in W.read_warehouse(spark, root + "/warehouse").collect()}
+
+    cells = pq.read_table(os.path.join(folder, "mapping_cells.parquet")).to_pylist()
+    newest = max(c["version"] for c in cells)
+    cells.append({"row_key": "syslog", "family": "cf", "qualifier": "table", "value": "remapped",
+                  "version": newest + 1, "kind": "Put"})
+    pq.write_table(pa.Table.from_pylist(cells), os.path.join(work, "mapping_cells.parquet"))
+    for name in os.listdir(folder):
+        if name.startswith("topic_messages_part"):
+            shutil.copy(os.path.join(folder, name), work)
+    S.run_until_drained(S.start_route_ingest(spark, work, root, "logs", max_files_per_trigger=1))
+    after = W.read_warehouse(spark, root + "/warehouse").collect()
+
+    old_mapping = R.current_mapping(pq.read_table(os.path.join(folder, "mapping_cells.parquet")).to_pylist())
+    by_pos = {(r["topic"], r["partition"], r["offset"]): r for r in rows}
+    moved = 0
+    for r in after:
+        pos = (r["topic"], r["partition"], r["offset"])
+        dt_text = R.route(by_pos[pos]["value"], old_mapping)["device_type_text"]
+        if pos in before:
+            assert r["table"] == before[pos]
+        elif dt_text == "syslog":
+            assert r["table"] == "remapped"
+            moved += 1
+        else:
+            assert r["table"] == old_mapping[dt_text]
+    assert moved > 0
