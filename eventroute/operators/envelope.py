@@ -147,16 +147,38 @@ def route_envelopes(
     return df.drop("_dt", "_mapped_table", "_time")
 
 
+ON_ERROR_MODES = ("quarantine", "fail")
+
+
 def transform_envelopes(
     messages: DataFrame,
     mapping: DataFrame,
     value_col: str = "value",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    on_error: str = "quarantine",
 ) -> DataFrame:
-    """Parse, flatten and route every message; one output row per input row."""
-    return route_envelopes(
+    """Parse, flatten and route every message; one output row per input row.
+
+    ``on_error="quarantine"`` (default) labels bad messages with
+    ``error_reason`` so callers can set them aside.  ``on_error="fail"`` makes
+    the job fail on the first bad message it evaluates, naming its reason, for
+    pipelines that must stop rather than skip.
+    """
+    if on_error not in ON_ERROR_MODES:
+        raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, not {on_error!r}")
+    routed = route_envelopes(
         flatten_envelopes(parse_messages(messages, value_col)), mapping, max_broadcast_rows
     )
+    if on_error == "fail":
+        reason = F.col("error_reason")
+        routed = routed.withColumn(
+            "error_reason",
+            F.when(
+                reason.isNotNull(),
+                F.raise_error(F.concat(F.lit("rejected message: "), reason)),
+            ).cast("string"),
+        )
+    return routed
 
 
 def distinct_positions(messages: DataFrame) -> DataFrame:
