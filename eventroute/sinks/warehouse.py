@@ -44,15 +44,24 @@ def append_routed(routed: DataFrame, path: str, files: str = "one") -> None:
     arrange_files(rows, files).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
-def overwrite_batch(routed: DataFrame, path: str, batch_id: int, files: str = "balanced") -> None:
+def batch_tag(writer: str, batch_id: int) -> str:
+    """Partition value naming one batch of one writer (stream checkpoint or load)."""
+    return f"{writer}-{batch_id}"
+
+
+def overwrite_batch(
+    routed: DataFrame, path: str, batch_id: int, writer: str, files: str = "balanced"
+) -> None:
     """Write one stream batch idempotently under ``table/date/batch``.
 
     Dynamic partition overwrite replaces only the partitions this batch
     writes, so a batch replayed after a failure replaces its own files instead
-    of appending a second copy.
+    of appending a second copy.  The batch value carries the writer, because
+    batch ids start again at 0 for every new checkpoint: two streams sharing a
+    warehouse never replace each other's batches.
     """
     rows = routed.filter(F.col("error_reason").isNull()).select(*ROW_COLUMNS).withColumn(
-        "batch", F.lit(batch_id).cast("bigint")
+        "batch", F.lit(batch_tag(writer, batch_id))
     )
     (
         arrange_files(rows, files)

@@ -106,10 +106,10 @@ def route_batch(
     routed = E.transform_envelopes(spread(batch), current_mapping(mapping_cells_loader())).persist()
     try:
         if warehouse is not None:
-            W.overwrite_batch(routed, warehouse, batch_id)
+            W.overwrite_batch(routed, warehouse, batch_id, writer)
         if rejects is not None:
             bad = routed.filter(F.col("error_reason").isNotNull()).withColumn(
-                "batch", F.lit(batch_id).cast("bigint")
+                "batch", F.lit(W.batch_tag(writer, batch_id))
             )
             (
                 bad.select("topic", "partition", "offset", "timestamp", "value", "error_reason", "batch")

@@ -154,3 +154,21 @@ def test_publish_offsets_follow_line_order(spark, odd):
     for i, line in enumerate(lines):
         r = by_pos[(line["path"], line["line_no"])]
         assert r["offset"] == i and bytes(r["key"]) == b"key" and bytes(r["value"]) == line["value"].encode()
+
+
+def test_stream_batches_of_two_writers_coexist(spark):
+    from eventroute.sinks import warehouse as W
+
+    path = fresh_dir(spark, "two-writers") + "/warehouse"
+
+    def batch(n):
+        return spark.createDataFrame(
+            [("t", 0, i, None, "{}", "web", "01-03-2024", None) for i in range(n)],
+            "topic string, partition int, offset long, timestamp timestamp, record string, "
+            "table string, date string, error_reason string",
+        )
+
+    W.overwrite_batch(batch(3), path, 0, "stream:a")
+    W.overwrite_batch(batch(2), path, 0, "stream:b")
+    W.overwrite_batch(batch(3), path, 0, "stream:a")
+    assert W.read_warehouse(spark, path).count() == 5
