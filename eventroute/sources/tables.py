@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventroute.schemas import TOPIC_SCHEMA
 
-__all__ = ["TOPIC_SCHEMA"]
-
 TOPIC_MESSAGES = "topic_messages"
 MAPPING_CELLS = "mapping_cells"
 CELL_STORE = "cell_store"
