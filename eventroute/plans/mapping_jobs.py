@@ -48,6 +48,25 @@ FROM mapping_cells WHERE family = 'cf' AND qualifier = 'table'
 """
 
 
+MAPPING_UPSERT_SQL = """
+WITH c AS (
+  SELECT row_key, value, kind,
+         row_number() OVER (PARTITION BY row_key
+                            ORDER BY version DESC, CASE kind WHEN 'Delete' THEN 1 ELSE 0 END DESC) AS rn
+  FROM mapping_cells WHERE family = 'cf' AND qualifier = 'table'),
+e(device_type, "table") AS (VALUES ('authd', 'security'), ('vpn', 'security'), ('syslog', 'network'))
+SELECT device_type, "table" FROM e
+UNION ALL
+SELECT row_key, value FROM c
+WHERE rn = 1 AND kind = 'Put' AND value <> '' AND row_key NOT IN (SELECT device_type FROM e)
+"""
+
+MAPPING_RELOAD_SQL = """
+SELECT device_type, "table"
+FROM (VALUES ('apacheag', 'web'), ('syslog', 'network')) e(device_type, "table")
+"""
+
+
 def mapping_current(spark: SparkSession, base: str) -> DataFrame:
     """Current destination of each device type from the versioned mapping cells."""
     return mapping_now(spark, base)

@@ -348,3 +348,17 @@ def file_publish_topic(spark: SparkSession, base: str, topic: str = "replay") ->
     records.write.mode("append").partitionBy("topic").parquet(path)
     back = spark.read.parquet(path).filter(F.col("topic") == topic)
     return back.select("path", "line_no", "key", "value", "offset")
+
+
+FILE_PUBLISH_TOPIC_SQL = """
+SELECT path, line_no, CAST('key' AS BLOB) AS "key", encode("value") AS "value",
+       row_number() OVER (ORDER BY path, line_no) - 1 AS "offset"
+FROM source_lines
+"""
+
+APPROX_TOP_KEYS_SQL = """
+WITH k AS (SELECT "key", count(*) AS c FROM topic_messages WHERE "key" IS NOT NULL GROUP BY "key"),
+n AS (SELECT count(*) AS n FROM topic_messages WHERE "key" IS NOT NULL)
+SELECT decode("key") AS "key", c AS records_approx
+FROM k, n WHERE c * 100 >= n ORDER BY c DESC, "key" LIMIT 20
+"""

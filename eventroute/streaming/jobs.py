@@ -252,3 +252,17 @@ def topic_pattern_stream(spark: SparkSession, base: str, prefix: str = "logs") -
     )
     run_until_drained(query)
     return spark.read.schema(T.TOPIC_SCHEMA).parquet(root + "/out")
+
+
+MESSAGE_COUNT_TOTAL_SQL = """
+SELECT topic, count(*) AS messages FROM topic_messages GROUP BY topic
+"""
+
+STREAM_DEDUP_RECORDS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", "key", "value", "timestamp" FROM topic_messages
+"""
+
+TOPIC_PATTERN_STREAM_SQL = """
+SELECT "key", "value", topic, "partition", "offset", "timestamp", "timestampType"
+FROM topic_messages WHERE regexp_full_match(topic, 'logs.*', 'i')
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from eventroute.plans import cell_jobs, mapping_jobs, topic_jobs
+from eventroute.streaming import jobs as stream_jobs
 from tests import duck
 
 CASES = {
@@ -26,6 +27,13 @@ CASES = {
     "cells_get_versions": (cell_jobs.cells_get_versions, cell_jobs.CELLS_GET_VERSIONS_SQL),
     "cell_write_collisions": (cell_jobs.cell_write_collisions, cell_jobs.CELL_WRITE_COLLISIONS_SQL),
     "cells_compact_versions": (cell_jobs.cells_compact_versions, cell_jobs.CELLS_COMPACT_VERSIONS_SQL),
+    "mapping_upsert": (mapping_jobs.mapping_upsert, mapping_jobs.MAPPING_UPSERT_SQL),
+    "mapping_reload": (mapping_jobs.mapping_reload, mapping_jobs.MAPPING_RELOAD_SQL),
+    "file_publish_topic": (topic_jobs.file_publish_topic, topic_jobs.FILE_PUBLISH_TOPIC_SQL),
+    "approx_top_keys": (topic_jobs.approx_top_keys, topic_jobs.APPROX_TOP_KEYS_SQL),
+    "message_count_total": (stream_jobs.message_count_total, stream_jobs.MESSAGE_COUNT_TOTAL_SQL),
+    "stream_dedup_records": (stream_jobs.stream_dedup_records, stream_jobs.STREAM_DEDUP_RECORDS_SQL),
+    "topic_pattern_stream": (stream_jobs.topic_pattern_stream, stream_jobs.TOPIC_PATTERN_STREAM_SQL),
 }
 
 
