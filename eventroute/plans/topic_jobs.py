@@ -236,7 +236,9 @@ def topic_bounded_read(spark: SparkSession, base: str, topic: str = "cdrs") -> D
 def topic_readback_count(spark: SparkSession, base: str, topic: str = "logs") -> DataFrame:
     """Count what a read of one topic from its start to its current end returns.
 
-    Prints the records it reads, as a consumer would, without collecting them.
+    Prints every record it reads, as a console consumer would: each task
+    prints its own partition's records to its standard error, so nothing is
+    collected to the Spark driver.
     """
     rows = T.topic_messages(spark, base).filter(F.col("topic") == topic)
     summary = rows.agg(
@@ -246,7 +248,7 @@ def topic_readback_count(spark: SparkSession, base: str, topic: str = "logs") ->
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"),
     )
-    rows.select("partition", "offset", F.col("value").cast("string")).show(20, truncate=80)
+    S.print_records(rows)
     return summary.select(F.lit(topic).alias("topic"), "*")
 
 

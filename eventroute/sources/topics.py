@@ -48,6 +48,24 @@ def bounded_read(messages: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def _print_partition(rows) -> None:
+    import sys
+
+    for r in rows:
+        print(f"{r['topic']}/{r['partition']}@{r['offset']} {r['timestamp']} key={r['key']} value={r['value']}",
+              file=sys.stderr)
+
+
+def print_records(messages: DataFrame) -> None:
+    """Print every record, decoded, from the tasks that read it (to their standard error)."""
+    decoded = messages.select(
+        "topic", "partition", "offset", "timestamp",
+        F.make_valid_utf8(F.col("key").cast("string")).alias("key"),
+        F.make_valid_utf8(F.col("value").cast("string")).alias("value"),
+    )
+    decoded.foreachPartition(_print_partition)
+
+
 def latest_commits(commits: DataFrame, group_id: str | None = None) -> DataFrame:
     """The latest commit per (group_id, topic, partition): newest time, then largest offset."""
     if group_id is not None:
