@@ -124,22 +124,41 @@ def route_batch(
         routed.unpersist()
 
 
-def start_route_ingest(
-    spark: SparkSession, base: str, root: str, prefix: str = "logs", trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
+def route_stream(
+    stream: DataFrame,
+    mapping_cells_loader: Callable[[], DataFrame],
+    root: str,
+    writer: str,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the routing stream: topics matching ``prefix`` to warehouse, rejects and cells."""
-    stream = S.select_topics(T.topic_stream(spark, base, max_files_per_trigger), prefix)
+    """Start routing any stream with Kafka's record columns.
 
+    Each micro-batch is routed with the mapping ``mapping_cells_loader``
+    returns at that moment and written under ``root``: ``warehouse``,
+    ``rejects`` and ``cells``; progress is kept in ``root/checkpoint``.
+    ``writer`` names this stream's batches in the shared sinks and must stay
+    the same across restarts of one checkpoint.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         route_batch(
-            spark, batch, batch_id, lambda: T.mapping_cells(spark, base),
-            root + "/warehouse", root + "/rejects", root + "/cells", "stream:" + root.rsplit("-", 1)[-1],
+            batch.sparkSession, batch, batch_id, mapping_cells_loader,
+            root + "/warehouse", root + "/rejects", root + "/cells", writer,
         )
 
     return _start(stream, root + "/checkpoint", write, trigger=trigger)
 
 
+def start_route_ingest(
+    spark: SparkSession, base: str, root: str, prefix: str = "logs", trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Start the routing stream over the topic table: topics matching ``prefix``."""
+    stream = S.select_topics(T.topic_stream(spark, base, max_files_per_trigger), prefix)
+    return route_stream(
+        stream, lambda: T.mapping_cells(spark, base), root, "stream:" + root.rsplit("-", 1)[-1], trigger
+    )
+
+
 def stream_route_ingest(spark: SparkSession, base: str, prefix: str = "logs") -> DataFrame:
     """Stream matching topics, route each batch and return the warehouse read back."""
     root = fresh_dir(spark, "stream-ingest")
