@@ -182,5 +182,12 @@ def transform_envelopes(
 
 
 def distinct_positions(messages: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); replayed deliveries are identical copies."""
-    return messages.dropDuplicates(POSITION)
+    """One row per (topic, partition, offset).
+
+    Replayed deliveries of a position are identical copies, so de-duplicating
+    whole rows gives one row per position.  Grouping on whole rows lets Spark
+    use a hash aggregate (with partial aggregation before the shuffle); keeping
+    "the first value per position" would need a sort of every message body,
+    because a binary aggregation buffer rules the hash aggregate out.
+    """
+    return messages.dropDuplicates()
