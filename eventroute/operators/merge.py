@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+# Merge number that last wrote a row: 1 for the first merge into a table.
+VERSION = "_version"
 DEFAULT_BUCKETS = 64
 
 
@@ -38,16 +40,21 @@ def upsert_by_key(
 ) -> None:
     """Merge ``batch`` into the table at ``path``: per key, the row with the largest ``order`` wins.
 
-    On equal ``order`` the incoming row wins.
+    On equal ``order`` the incoming row wins.  Every row carries ``_version``,
+    the number of the merge that last wrote it, so the table records which
+    merge each current row came from.
     """
     keys = list(keys)
-    incoming = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets))).withColumn(
-        "_incoming", F.lit(1)
-    )
     try:
         stored = spark.read.parquet(path)
     except AnalysisException:
         stored = None
+    version = 1 if stored is None else (stored.agg(F.max(VERSION)).first()[0] or 0) + 1
+    incoming = (
+        batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)))
+        .withColumn(VERSION, F.lit(version).cast("bigint"))
+        .withColumn("_incoming", F.lit(1))
+    )
     if stored is not None:
         touched = incoming.select(BUCKET).distinct()
         old = stored.join(touched, BUCKET, "left_semi").withColumn("_incoming", F.lit(0))

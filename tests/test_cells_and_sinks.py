@@ -172,3 +172,15 @@ def test_stream_batches_of_two_writers_coexist(spark):
     W.overwrite_batch(batch(2), path, 0, "stream:b")
     W.overwrite_batch(batch(3), path, 0, "stream:a")
     assert W.read_warehouse(spark, path).count() == 5
+
+
+def test_upsert_versions_record_the_writing_merge(spark):
+    path = fresh_dir(spark, "upsert-versions") + "/t"
+    first = spark.createDataFrame([("a", 0, 1, 10, "x"), ("a", 0, 2, 10, "y")],
+                                  "topic string, partition int, offset long, ts long, v string")
+    second = spark.createDataFrame([("a", 0, 2, 11, "y2")], "topic string, partition int, offset long, ts long, v string")
+    keys = ["topic", "partition", "offset"]
+    upsert_by_key(spark, first, path, keys, "ts")
+    upsert_by_key(spark, second, path, keys, "ts")
+    got = {r["offset"]: (r["v"], r["_version"]) for r in spark.read.parquet(path).collect()}
+    assert got == {1: ("x", 1), 2: ("y2", 2)}
