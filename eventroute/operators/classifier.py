@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventroute.functions import payload as P
-from eventroute.operators.joins import dimension_join
 
 MAX_VALUE_CHARS = 40
 EXCLUDED_KEYS = ("device_type", "table", "date")
@@ -74,7 +73,7 @@ def predict(model: DeviceTypeModel, records: DataFrame, ids: list[str], doc: str
     n_feats = feats.groupBy(*ids).agg(F.count(F.lit(1)).alias("_nf"))
     matched = feats.join(model.weights, "feature")
     sums = matched.groupBy(*ids, "label").agg(F.sum("w").alias("_w"))
-    scored = dimension_join(sums.join(n_feats, ids), model.labels, "label", "inner").select(
+    scored = sums.join(n_feats, ids).join(model.labels, "label", "inner").select(
         *ids, "label",
         (F.col("prior") + F.col("_nf") * F.col("base") + F.col("_w")).alias("score"),
     )

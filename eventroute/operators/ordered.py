@@ -6,6 +6,11 @@ that task holds a third of the data.  The helpers here split every group into
 ordered slices (by a coarse bucket of the ordering column, or by a salt),
 work per slice, and stitch the slices together through a small per-slice
 summary, so no task ever sees more than one slice.
+
+The summaries are joined back with a plain join: they come out of an
+aggregation, so adaptive execution knows their real size once computed and
+broadcasts them when small.  A size check before the join would compute the
+whole input once more just to count the summary.
 """
 
 from __future__ import annotations
@@ -15,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventroute.operators.joins import dimension_join
 
 # Default number of salt values used to spread one group over several tasks.
 DEFAULT_SALTS = 16
@@ -52,7 +56,7 @@ def with_previous(
     boundary = last_per_slice.select(
         *g, "_slice", F.lag("_last").over(across).alias("_prev_slice_last")
     )
-    joined = dimension_join(sliced, boundary, [*g, "_slice"], "left")
+    joined = sliced.join(boundary, [*g, "_slice"], "left")
     prev = F.coalesce(F.col("_prev_in_slice"), F.col("_prev_slice_last"))
     out = joined
     for c in carry:
@@ -116,7 +120,7 @@ def with_running_max(
         Window.partitionBy(*g).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = per_slice.select(*g, "_slice", F.max("_slice_max").over(earlier).alias("_before"))
-    joined = dimension_join(sliced, carried, [*g, "_slice"], "left")
+    joined = sliced.join(carried, [*g, "_slice"], "left")
     return joined.withColumn(out, F.greatest("_in_slice", "_before")).drop(
         "_slice", "_in_slice", "_before"
     )

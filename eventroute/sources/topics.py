@@ -118,7 +118,8 @@ def lines_as_records(lines: DataFrame, topic: str) -> DataFrame:
     A constant key sends every record to one partition, so offsets are the
     0-based position of the line in (path, line_no) order.  The position is
     computed from per-file line counts prefix-summed over files (a small
-    one-row-per-file table), so no single task ever orders all lines.
+    one-row-per-file table, which adaptive execution broadcasts once its size
+    is known), so no single task ever orders all lines.
     """
     per_file = lines.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
@@ -127,7 +128,7 @@ def lines_as_records(lines: DataFrame, topic: str) -> DataFrame:
     )
     within = Window.partitionBy("path").orderBy("line_no")
     ranked = lines.withColumn("_i", F.row_number().over(within) - F.lit(1))
-    placed = dimension_join(ranked, file_start, "path", "left")
+    placed = ranked.join(file_start, "path", "left")
     return placed.select(
         "path",
         "line_no",
