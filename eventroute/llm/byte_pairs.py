@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventroute.llm.texts import read_texts
+from eventroute.llm.texts import Remembered, read_texts, short_batches
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # Splits a text into the parts that are encoded each on its own.
@@ -32,8 +32,9 @@ PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # The bitmap's words have 256 bits.
 WORD_SHIFT, WORD_MASK = 8, 255
 BITS = [1 << k for k in range(256)]
-# Chunks, and as many parts, that a Python worker remembers; then it starts anew.
-REMEMBERED = 400_000
+# Chunks between spaces, and parts, that a Python worker remembers.
+REMEMBERED_CHUNKS = 150_000
+REMEMBERED_PARTS = 350_000
 WIDE_SPACE = re.compile(r" \s|\s ")
 
 
@@ -127,33 +128,21 @@ class BytePairEncoder:
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
         self.split = regex.compile(pattern).findall
-        self.parts: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
+        self.parts = Remembered(self._encode_part, REMEMBERED_PARTS)
+        self.chunks = Remembered(lambda chunk: self._encode_parts(" " + chunk), REMEMBERED_CHUNKS)
 
     def encode(self, text: str) -> bytes:
         """The ids of the text as 32-bit integers."""
         if WIDE_SPACE.search(text):
             return self._encode_parts(text)
         first, *rest = text.split(" ")
-        known = self.chunks
-        if len(known) > REMEMBERED:
-            known.clear()
-        for chunk in rest:
-            if chunk not in known:
-                known[chunk] = self._encode_parts(" " + chunk)
-        return self._encode_parts(first) + b"".join(map(known.__getitem__, rest))
+        return self._encode_parts(first) + b"".join(self.chunks.every(rest))
 
     def _encode_parts(self, text: str) -> bytes:
-        known = self.parts
-        if len(known) > REMEMBERED:
-            known.clear()
-        ids = []
-        for part in self.split(text):
-            found = known.get(part)
-            if found is None:
-                found = known[part] = array("i", merge_part(part.encode("utf-8", "surrogatepass"), self.ranks)).tobytes()
-            ids.append(found)
-        return b"".join(ids)
+        return b"".join(self.parts.every(self.split(text)))
+
+    def _encode_part(self, part: str) -> bytes:
+        return array("i", merge_part(part.encode("utf-8", "surrogatepass"), self.ranks)).tobytes()
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -178,6 +167,7 @@ def encode_text(text: Column, rank_file: str) -> Column:
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
 
+    short_batches()
     return F.arrow_udf(encode, "array<int>")(text)
 
 
@@ -189,6 +179,7 @@ def decode_ids(ids: Column, rank_file: str) -> Column:
         for batch in batches:
             yield pa.array((encoder.decode(value.values.to_numpy() if value.is_valid else []) for value in batch), type=pa.binary())
 
+    short_batches()
     return F.arrow_udf(decode, "binary")(ids)
 
 

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from eventroute.llm.texts import per_text
 
 HASH_SEED = 42
 HASHES_PER_COUNT = 1 << 16
@@ -50,9 +49,4 @@ def simhash(text: str | None, size: int) -> int:
 
 def simhash_column(text: Column, size: int) -> Column:
     """The fingerprint of each text as a signed 64-bit integer."""
-
-    def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([simhash(value.as_py(), size) for value in batch], type=pa.int64())
-
-    return F.arrow_udf(fingerprints, "long")(text)
+    return per_text(lambda: lambda value: simhash(value, size), "long", pa.int64())(text)

@@ -27,13 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventroute.llm.texts import per_text, read_texts, store
+from eventroute.llm.texts import Remembered, per_text, read_texts, store
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Chunks of text whose ids a task remembers; then it starts anew.
-REMEMBERED_CHUNKS = 400_000
+# Chunks of text, and parts of them, whose ids a Python worker remembers.
+REMEMBERED_CHUNKS = 80_000
 # Pieces of one length are numbered in this many independent runs.
 RUNS = 64
 
@@ -47,31 +47,21 @@ class ChunkEncoder:
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.chunks: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.chunks = Remembered(self._encode_chunk, REMEMBERED_CHUNKS)
+        self.parts = Remembered(self._encode_part, REMEMBERED_CHUNKS)
 
     def encode(self, text: str) -> bytes:
         """Ids of the text without special tokens, as little-endian unsigned 32-bit integers."""
-        chunks = text.split(" ")
-        known = self.chunks
-        if len(known) > REMEMBERED_CHUNKS:
-            known.clear()
-            self.parts.clear()
-        for chunk in chunks:
-            if chunk not in known:
-                known[chunk] = self._encode_chunk(chunk)
-        return b"".join(map(known.__getitem__, chunks))
+        return b"".join(self.chunks.every(text.split(" ")))
 
     def _encode_chunk(self, chunk: str) -> bytes:
         if chunk.isascii() and chunk.isalpha():
-            return self._encode_part(chunk.lower())
+            return self.parts.one(chunk.lower())
         normal = self.tokenizer.normalizer.normalize_str(chunk)
-        return b"".join(self._encode_part(part) for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+        return b"".join(self.parts.one(part) for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
 
     def _encode_part(self, part: str) -> bytes:
-        if part not in self.parts:
-            self.parts[part] = array("I", [token.id for token in self.tokenizer.model.tokenize(part)]).tobytes()
-        return self.parts[part]
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(part)]).tobytes()
 
 
 @lru_cache(maxsize=1)

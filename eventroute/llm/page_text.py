@@ -41,7 +41,7 @@ STEPS = 300
 STEP_SIZE = 0.5
 SHRINKAGE = 0.0002
 
-_CUT_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
+_CUT_TAG = re.compile(r"<(?:[a-zA-Z/!?][^<>]*)?\Z")
 _NAMES = re.compile(r"[a-z]+")
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventroute.llm.texts import held_out, per_text, read_texts, sample_ids, training_labels
+from eventroute.llm.texts import held_out, per_text, read_texts, sample_ids, short_batches, training_labels
 from eventroute.sources.tables import read_table
 
 ROWS = 8192
@@ -65,6 +65,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     Each task sums its own texts first and hands on at most one vector a row.
     """
     places, signs = index_vectors()
+    short_batches()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(ROWS * WIDTH)
@@ -74,7 +75,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
                 for word, near in ((rows[step:], rows[:-step]), (rows[:-step], rows[step:])):
                     for k in range(ONES):
                         at = word * WIDTH + places[near, k]
-                        sums.__iadd__(np.bincount(at, weights=signs[near, k], minlength=ROWS * WIDTH))
+                        sums[:] += np.bincount(at, weights=signs[near, k], minlength=ROWS * WIDTH)
 
         edge = np.zeros(REACH, dtype=np.int64)
         waiting: list[np.ndarray] = []

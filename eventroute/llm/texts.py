@@ -14,6 +14,7 @@ from eventroute.session import fresh_dir
 from eventroute.sources.tables import read_table
 
 HELD_OUT_FOLDS = 5
+TEXTS_AT_ONCE = 256
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -22,6 +23,42 @@ def read_texts(spark: SparkSession, base: str, table: str, *columns: str) -> Dat
     return spread(read_table(spark, base, table).select(*columns))
 
 
+def short_batches() -> None:
+    """Hand texts to Python a few hundred at a time: Spark's usual 10,000 whole texts fill an executor."""
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_AT_ONCE))
+
+
+class Remembered:
+    """Results of a function for keys met of late.
+
+    Keys are kept in two generations of at most ``most`` each.  When the young one is full it
+    replaces the old one, and keys that are met again move on, so frequent keys always stay.
+    """
+
+    def __init__(self, compute: Callable[[str], bytes], most: int, longest: int = 64) -> None:
+        self.compute, self.most, self.longest = compute, most, longest
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def one(self, key: str) -> bytes:
+        value = self.young.get(key)
+        if value is None:
+            value = self.old.get(key)
+            if value is None:
+                value = self.compute(key)
+            if len(key) <= self.longest:
+                if len(self.young) >= self.most:
+                    self.young, self.old = {}, self.young
+                self.young[key] = value
+        return value
+
+    def every(self, keys: list[str]) -> list[bytes]:
+        values = list(map(self.young.get, keys))
+        if None in values:
+            values = [self.one(key) if value is None else value for key, value in zip(keys, values, strict=True)]
+        return values
+
+
 def per_text(make: Callable[[], Callable[[str], Any]], returns: str, kind: pa.DataType) -> Callable[[Column], Column]:
     """A column function that applies ``make()`` to every text, a null one counting as empty.
 
@@ -34,6 +71,7 @@ def per_text(make: Callable[[], Callable[[str], Any]], returns: str, kind: pa.Da
         for batch in batches:
             yield pa.array((each(value.as_py() or "") for value in batch), type=kind)
 
+    short_batches()
     return F.arrow_udf(apply, returns)
 
 
