@@ -21,7 +21,7 @@ from eventroute.operators.barrier import evaluate_once
 # Leading year-month-day hour:minute:second, six runs of ASCII digits.
 LENIENT_TIME_PATTERN = r"^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
 # The exact, zero-padded form a clean time has.
-STRICT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+STRICT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 SECONDS_PER_DAY = 86400
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from eventroute.functions import payload as P
 
+# A longer string value is a feature by its digest, so features stay short.
 MAX_VALUE_CHARS = 40
 EXCLUDED_KEYS = ("device_type", "table", "date")
 
@@ -32,11 +33,11 @@ def envelope_features(df: DataFrame, doc: str, keep: list[str]) -> DataFrame:
     )
     key, value = F.col("_e.key"), F.col("_e.value")
     text = value.try_cast("string")
-    short_string = (F.schema_of_variant(value) == "STRING") & (F.char_length(text) <= MAX_VALUE_CHARS)
+    shown = F.when(F.char_length(text) <= MAX_VALUE_CHARS, text).otherwise(F.sha2(text, 256))
     feats = F.array(
         F.concat(F.lit("f:"), key),
         F.concat(F.lit("t:"), key, F.lit(":"), P.json_type(value)),
-        F.when(short_string, F.concat(F.lit("v:"), key, F.lit("="), text)),
+        F.when(F.schema_of_variant(value) == "STRING", F.concat(F.lit("v:"), key, F.lit("="), shown)),
     )
     return e.select(*keep, F.explode(feats).alias("feature")).filter(F.col("feature").isNotNull())
 
@@ -68,7 +69,10 @@ def train(training: DataFrame, doc: str = "flat", label: str = "device_type_text
 
 
 def predict(model: DeviceTypeModel, records: DataFrame, ids: list[str], doc: str = "flat") -> DataFrame:
-    """``ids`` plus ``predicted`` (a training label) and ``confidence`` in [0, 1]."""
+    """``ids`` plus ``predicted`` (a training label) and ``confidence`` in [0, 1], one row a record.
+
+    A record without any feature that the model knows gets the most common label.
+    """
     feats = envelope_features(records, doc, ids)
     n_feats = feats.groupBy(*ids).agg(F.count(F.lit(1)).alias("_nf"))
     matched = feats.join(model.weights, "feature")
@@ -85,4 +89,11 @@ def predict(model: DeviceTypeModel, records: DataFrame, ids: list[str], doc: str
     mass = F.aggregate(
         F.transform("_scores", lambda s: F.exp(s - F.col("_top"))), F.lit(0.0), lambda a, b: a + b
     )
-    return best.select(*ids, "predicted", (F.lit(1.0) / mass).alias("confidence"))
+    known = best.select(*ids, "predicted", (F.lit(1.0) / mass).alias("confidence"))
+    common = model.labels.orderBy(F.desc("prior"), "label").select("label", F.exp("prior").alias("share")).first()
+    if common is None:
+        return known
+    return records.select(*ids).join(known, ids, "left").select(
+        *ids, F.coalesce("predicted", F.lit(common.label)).alias("predicted"),
+        F.coalesce("confidence", F.lit(common.share)).alias("confidence"),
+    )

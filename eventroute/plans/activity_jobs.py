@@ -101,7 +101,7 @@ def web_traffic_daily(spark: SparkSession, base: str) -> DataFrame:
     bytes_n = F.when(
         bytes_shape.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), bytes_v.try_cast("bigint")
     ).when(
-        (bytes_shape == "STRING") & bytes_v.try_cast("string").rlike("^[0-9]+$"),
+        (bytes_shape == "STRING") & bytes_v.try_cast("string").rlike(r"^[0-9]+\z"),
         bytes_v.try_cast("string").try_cast("bigint"),
     )
     status = P.integer_field("flat", "status")

@@ -89,7 +89,7 @@ def mapping_upsert(
 ) -> DataFrame:
     """Put entries at a newer version (history kept) and return the mapping afterwards."""
     path = _mapping_table(spark, base, "mapping-upsert")
-    M.put_entries(spark, path, entries or UPSERT_ENTRIES)
+    M.put_entries(spark, path, UPSERT_ENTRIES if entries is None else entries)
     return M.current_mapping(spark.read.parquet(path)).select("device_type", "table")
 
 
@@ -98,7 +98,7 @@ def mapping_reload(
 ) -> DataFrame:
     """Drop and recreate the mapping with only the given (default: seed) entries."""
     path = _mapping_table(spark, base, "mapping-reload")
-    M.recreate_mapping(spark, path, entries or M.SEED_ENTRIES)
+    M.recreate_mapping(spark, path, M.SEED_ENTRIES if entries is None else entries)
     return M.current_mapping(spark.read.parquet(path)).select("device_type", "table")
 
 
@@ -207,7 +207,7 @@ def quarantine_reprocess(
     W.append_rejects(first, quarantine_path)
 
     mapping_path = _mapping_table(spark, base, "quarantine-mapping")
-    M.put_entries(spark, mapping_path, entries or REPROCESS_ENTRIES)
+    M.put_entries(spark, mapping_path, REPROCESS_ENTRIES if entries is None else entries)
     updated = M.current_mapping(spark.read.parquet(mapping_path))
 
     held = spark.read.schema(W.REJECTS_SCHEMA).parquet(quarantine_path)

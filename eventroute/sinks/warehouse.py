@@ -12,6 +12,9 @@ derived on read (``operators.schema``).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from eventroute.schemas import REJECTS_SCHEMA, WAREHOUSE_SCHEMA
 
 ROW_COLUMNS = ["topic", "partition", "offset", "timestamp", "record", "table", "date"]
 PARTITION_COLUMNS = ["table", "date"]
-
+REJECT_COLUMNS = ["topic", "partition", "offset", "timestamp", "value", "error_reason"]
 
 
 def arrange_files(rows: DataFrame, files: str = "one") -> DataFrame:
@@ -38,7 +41,7 @@ def arrange_files(rows: DataFrame, files: str = "one") -> DataFrame:
     raise ValueError(f"files must be 'one' or 'balanced', not {files!r}")
 
 
-def append_routed(routed: DataFrame, path: str, files: str = "one") -> None:
+def append_routed(routed: DataFrame, path: str, files: str = "balanced") -> None:
     """Append accepted rows of ``routed`` (error_reason NULL) to the warehouse."""
     rows = routed.filter(F.col("error_reason").isNull()).select(*ROW_COLUMNS)
     arrange_files(rows, files).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
@@ -49,27 +52,41 @@ def batch_tag(writer: str, batch_id: int) -> str:
     return f"{writer}-{batch_id}"
 
 
+def _batch_folder(path: str, writer: str, batch_id: int) -> str:
+    return f"{path}/batch={quote(batch_tag(writer, batch_id), safe='')}"
+
+
 def overwrite_batch(
     routed: DataFrame, path: str, batch_id: int, writer: str, files: str = "balanced"
 ) -> None:
-    """Write one stream batch idempotently under ``table/date/batch``.
-
-    Dynamic partition overwrite replaces only the partitions this batch
-    writes, so a batch replayed after a failure replaces its own files instead
-    of appending a second copy.  The batch value carries the writer, because
-    batch ids start again at 0 for every new checkpoint: two streams sharing a
-    warehouse never replace each other's batches.
+    """Write one stream batch idempotently under ``batch/table/date``.
+
+    Each batch has a folder of its own, which is replaced as a whole: a batch
+    replayed after a failure leaves nothing of its first run, also when the
+    mapping has changed in between and records now go elsewhere.  The folder
+    carries the writer, because batch ids start again at 0 for every new
+    checkpoint: two streams sharing a warehouse never replace each other's
+    batches.
     """
-    rows = routed.filter(F.col("error_reason").isNull()).select(*ROW_COLUMNS).withColumn(
-        "batch", F.lit(batch_tag(writer, batch_id))
-    )
-    (
-        arrange_files(rows, files)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS, "batch")
-        .parquet(path)
-    )
+    rows = routed.filter(F.col("error_reason").isNull()).select(*ROW_COLUMNS)
+    _replace(arrange_files(rows, files), _batch_folder(path, writer, batch_id), PARTITION_COLUMNS)
+
+
+def overwrite_rejects(routed: DataFrame, path: str, batch_id: int, writer: str) -> None:
+    """Write one stream batch's rejected rows under ``batch/error_reason``, replacing an earlier run."""
+    rows = routed.filter(F.col("error_reason").isNotNull()).select(*REJECT_COLUMNS)
+    _replace(rows, _batch_folder(path, writer, batch_id), ["error_reason"])
+
+
+def _replace(rows: DataFrame, folder: str, partitions: Iterable[str]) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partitions).parquet(folder)
+
+
+def create_warehouse(spark: SparkSession, path: str) -> None:
+    """Make an empty warehouse, so that it can be read before anything is written to it."""
+    empty = spark.createDataFrame([], WAREHOUSE_SCHEMA)
+    empty.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
 def write_batches(rows: DataFrame, path: str) -> None:
@@ -90,7 +107,7 @@ def write_batches(rows: DataFrame, path: str) -> None:
 
 def append_rejects(routed: DataFrame, path: str, extra: list[str] | None = None) -> None:
     """Append rejected rows with their raw value and reason, partitioned by reason."""
-    cols = ["topic", "partition", "offset", "timestamp", "value", "error_reason"] + (extra or [])
+    cols = REJECT_COLUMNS + (extra or [])
     rows = routed.filter(F.col("error_reason").isNotNull()).select(*cols)
     rows.write.mode("append").partitionBy("error_reason").parquet(path)
 

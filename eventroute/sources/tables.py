@@ -56,10 +56,8 @@ def topic_stream(spark: SparkSession, base: str, max_files_per_trigger: int | No
     A Kafka deployment swaps this for ``readStream.format("kafka")``; the rest
     of every job only depends on the Kafka record columns.
     """
-    reader = (
-        spark.readStream.schema(TOPIC_SCHEMA)
-        .option("pathGlobFilter", f"{TOPIC_MESSAGES}*.parquet")
-    )
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    # The pattern names the table's files or folders; all files within a folder belong to it.
+    return reader.parquet(f"{base.rstrip('/')}/{TOPIC_MESSAGES}*.parquet")

@@ -108,14 +108,7 @@ def route_batch(
         if warehouse is not None:
             W.overwrite_batch(routed, warehouse, batch_id, writer)
         if rejects is not None:
-            bad = routed.filter(F.col("error_reason").isNotNull()).withColumn(
-                "batch", F.lit(W.batch_tag(writer, batch_id))
-            )
-            (
-                bad.select("topic", "partition", "offset", "timestamp", "value", "error_reason", "batch")
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch", "error_reason").parquet(rejects)
-            )
+            W.overwrite_rejects(routed, rejects, batch_id, writer)
         if cells is not None:
             ok = routed.filter(F.col("error_reason").isNull())
             C.write_cells(C.records_as_cells(ok, "record", F.lit(batch_id), writer), cells)
@@ -162,6 +155,7 @@ def start_route_ingest(
 def stream_route_ingest(spark: SparkSession, base: str, prefix: str = "logs") -> DataFrame:
     """Stream matching topics, route each batch and return the warehouse read back."""
     root = fresh_dir(spark, "stream-ingest")
+    W.create_warehouse(spark, root + "/warehouse")
     run_until_drained(start_route_ingest(spark, base, root, prefix))
     wh = W.read_warehouse(spark, root + "/warehouse")
     return wh.select(*POSITION, "table", "date", "record")

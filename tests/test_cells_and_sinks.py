@@ -174,6 +174,31 @@ def test_stream_batches_of_two_writers_coexist(spark):
     assert W.read_warehouse(spark, path).count() == 5
 
 
+def test_replayed_batch_replaces_all_of_its_first_run(spark):
+    """Between the runs one record moves to another table and one from accepted to rejected."""
+    from eventroute.sinks import warehouse as W
+
+    root = fresh_dir(spark, "replay")
+    columns = ("topic string, partition int, offset long, timestamp timestamp, value binary, record string, "
+               "table string, date string, error_reason string")
+
+    def run(second, third):
+        rows = [("t", 0, 1, None, None, "{}", "web", "01-03-2024", None),
+                ("t", 0, 2, None, None, "{}", second, "01-03-2024", None),
+                ("t", 0, 3, None, None, "{}", "late", "02-03-2024", third)]
+        batch = spark.createDataFrame(rows, columns)
+        W.overwrite_batch(batch, root + "/warehouse", 0, "stream:a")
+        W.overwrite_rejects(batch, root + "/rejects", 0, "stream:a")
+
+    run("syslog", None)
+    run("moved", "unmapped_device_type")
+    stored = W.read_warehouse(spark, root + "/warehouse").select("offset", "table").collect()
+    assert sorted(map(tuple, stored)) == [(1, "web"), (2, "moved")]
+    assert [r["offset"] for r in spark.read.parquet(root + "/rejects").collect()] == [3]
+    run("syslog", None)
+    assert W.read_warehouse(spark, root + "/warehouse").count() == 3
+
+
 def test_upsert_versions_record_the_writing_merge(spark):
     path = fresh_dir(spark, "upsert-versions") + "/t"
     first = spark.createDataFrame([("a", 0, 1, 10, "x"), ("a", 0, 2, 10, "y")],

@@ -46,6 +46,20 @@ def test_running_counts_ignore_batch_cuts(spark, staged):
     assert sum(r["records"] for r in per_batch) == len(rows)
 
 
+def test_streams_read_tables_stored_as_folders(spark, staged):
+    folder, rows, n_parts = staged
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(os.path.join(work, "topic_messages.parquet"))
+    for k, name in enumerate(n for n in sorted(os.listdir(folder)) if n.startswith("topic_messages_part")):
+        shutil.copyfile(os.path.join(folder, name), os.path.join(work, "topic_messages.parquet", f"part-{k}.parquet"))
+    got = {r["topic"]: r["messages"] for r in S.message_count_total(spark, work).collect()}
+    assert got == dict(collections.Counter(r["topic"] for r in rows))
+
+
+def test_prefix_without_topics_gives_an_empty_warehouse(spark, staged):
+    assert S.stream_route_ingest(spark, staged[0], prefix="no-such-topic").count() == 0
+
+
 def test_dedup_stream_equals_batch(spark, staged, odd):
     folder, _, _ = staged
     got = sorted((tuple(r) for r in S.stream_dedup_records(spark, folder).collect()), key=repr)
@@ -135,7 +149,7 @@ def test_mapping_edit_applies_from_next_batch(spark, staged):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in os.listdir(folder):
         if not name.startswith("topic_messages_part") or name.endswith("part0.parquet"):
-            shutil.copy(os.path.join(folder, name), work)
+            shutil.copyfile(os.path.join(folder, name), os.path.join(work, name))
     root = fresh_dir(spark, "remap")
     S.run_until_drained(S.start_route_ingest(spark, work, root, "logs", max_files_per_trigger=1))
     before = {(r["topic"], r["partition"], r["offset"]): r["table"]
@@ -148,7 +162,7 @@ def test_mapping_edit_applies_from_next_batch(spark, staged):
     pq.write_table(pa.Table.from_pylist(cells), os.path.join(work, "mapping_cells.parquet"))
     for name in os.listdir(folder):
         if name.startswith("topic_messages_part"):
-            shutil.copy(os.path.join(folder, name), work)
+            shutil.copyfile(os.path.join(folder, name), os.path.join(work, name))
     S.run_until_drained(S.start_route_ingest(spark, work, root, "logs", max_files_per_trigger=1))
     after = W.read_warehouse(spark, root + "/warehouse").collect()
 
