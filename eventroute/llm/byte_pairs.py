@@ -136,10 +136,10 @@ class BytePairEncoder:
         if WIDE_SPACE.search(text):
             return self._encode_parts(text)
         first, *rest = text.split(" ")
-        return self._encode_parts(first) + b"".join(self.chunks.every(rest))
+        return self._encode_parts(first) + self.chunks.joined(rest)
 
     def _encode_parts(self, text: str) -> bytes:
-        return b"".join(self.parts.every(self.split(text)))
+        return self.parts.joined(self.split(text))
 
     def _encode_part(self, part: str) -> bytes:
         return array("i", merge_part(part.encode("utf-8", "surrogatepass"), self.ranks)).tobytes()

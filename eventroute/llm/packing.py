@@ -16,6 +16,7 @@ says which pattern, which copy of it and which place in it a piece takes.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from bisect import bisect_left, insort
 from collections import Counter
@@ -38,30 +39,37 @@ REMEMBERED_CHUNKS = 300_000
 RUNS = 64
 
 
+# Chunks of plain Latin letters, digits, signs and line ends need no normaliser but lower case, and
+# split as follows.  These are the tokenizer's own parts, stated for such characters.
+PLAIN_CHUNK = re.compile("[\\t\\n\\r -~À-ÖØ-öø-ÿ]*")
+PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
+
+
 class ChunkEncoder:
     """Encodes texts with a tokenizer, each chunk between spaces only once.
 
-    For tokenizers whose tokens never hold white space.  A chunk takes the same steps as in the
-    tokenizer's own ``encode``: normaliser, pre-tokeniser, then the model for each part.
+    For lower-casing tokenizers whose tokens never hold white space and that split as
+    ``PLAIN_PARTS`` does.  Any other than a plain chunk takes the same steps as in the tokenizer's
+    own ``encode``: normaliser, pre-tokeniser, then the model for each part.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.chunks = Remembered(self._encode_chunk, REMEMBERED_CHUNKS)
-        self.parts = Remembered(self._encode_part, REMEMBERED_CHUNKS)
+        self.plain_parts = Remembered(self._encode_normal, REMEMBERED_CHUNKS)
 
     def encode(self, text: str) -> bytes:
         """Ids of the text without special tokens, as little-endian unsigned 32-bit integers."""
-        return b"".join(self.chunks.every(text.split(" ")))
+        return self.chunks.joined(text.split(" "))
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        if chunk.isascii() and chunk.isalpha():
-            return self.parts.one(chunk.lower())
-        normal = self.tokenizer.normalizer.normalize_str(chunk)
-        return b"".join(self.parts.one(part) for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+        if PLAIN_CHUNK.fullmatch(chunk):
+            return self.plain_parts.joined(PLAIN_PARTS.findall(chunk.lower()))
+        return self._encode_normal(self.tokenizer.normalizer.normalize_str(chunk))
 
-    def _encode_part(self, part: str) -> bytes:
-        return array("I", [token.id for token in self.tokenizer.model.tokenize(part)]).tobytes()
+    def _encode_normal(self, text: str) -> bytes:
+        parts = [text] if text.isascii() and text.isalpha() else [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        return array("I", [token.id for part in parts for token in self.tokenizer.model.tokenize(part)]).tobytes()
 
 
 @lru_cache(maxsize=1)

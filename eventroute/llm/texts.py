@@ -28,35 +28,33 @@ def short_batches() -> None:
     SparkSession.active().conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_AT_ONCE))
 
 
-class Remembered:
-    """Results of a function for keys met of late.
+class Remembered(dict[str, bytes]):
+    """Results of a function for keys met of late; a lookup computes what is missing.
 
     Keys are kept in two generations of at most ``most`` each.  When the young one is full it
     replaces the old one, and keys that are met again move on, so frequent keys always stay.
+    Keys longer than ``longest`` are computed anew each time.
     """
 
     def __init__(self, compute: Callable[[str], bytes], most: int, longest: int = 64) -> None:
+        super().__init__()
         self.compute, self.most, self.longest = compute, most, longest
-        self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
-    def one(self, key: str) -> bytes:
-        value = self.young.get(key)
+    def __missing__(self, key: str) -> bytes:
+        value = self.old.get(key)
         if value is None:
-            value = self.old.get(key)
-            if value is None:
-                value = self.compute(key)
-            if len(key) <= self.longest:
-                if len(self.young) >= self.most:
-                    self.young, self.old = {}, self.young
-                self.young[key] = value
+            value = self.compute(key)
+        if len(key) <= self.longest:
+            if len(self) >= self.most:
+                self.old = dict(self)
+                self.clear()
+            self[key] = value
         return value
 
-    def every(self, keys: list[str]) -> list[bytes]:
-        values = list(map(self.young.get, keys))
-        if None in values:
-            values = [self.one(key) if value is None else value for key, value in zip(keys, values, strict=True)]
-        return values
+    def joined(self, keys: list[str]) -> bytes:
+        """The results for all keys, one after the other."""
+        return b"".join(map(self.__getitem__, keys))
 
 
 def per_text(make: Callable[[], Callable[[str], Any]], returns: str, kind: pa.DataType) -> Callable[[Column], Column]:
