@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,14 +98,41 @@ def record_to_cell(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def text_bulk_load_cells(spark: SparkSession, base: str, target: str = "cell_load") -> DataFrame:
-    """Report whether the target table exists, then load every line as a random-key cell."""
+def load_lines(spark: SparkSession, lines: DataFrame, name: str, path: str) -> int:
+    """Report whether the cell table ``name`` exists, then append every line as a random-key cell.
+
+    ``path`` is the table's folder; the table is made if there is none.  The
+    lines get one version, newer than all that are stored, which is returned.
+    """
+    exists = table_exists(spark, name)
+    print(f"table {name} exists: {exists}")
+    stored = spark.table(name).agg(F.max("version")).first()[0] if exists else None
+    version = max(int(time.time() * 1000), (stored or 0) + 1)
+    cells = C.records_as_cells(lines, "value", F.lit(version), "bulk-load")
+    cells.select(*CELL_TABLE_SCHEMA.fieldNames()).write.mode("append").parquet(path)
+    register_table(spark, name, path, CELL_TABLE_SCHEMA)
+    return version
+
+
+def text_bulk_load_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Load every landing line into a new cell table and read its current cells."""
     root = fresh_dir(spark, "bulk-load")
-    name = f"{target}_{root.rsplit('-', 1)[-1]}"
-    print(f"table {name} exists: {table_exists(spark, name)}")
-    load_version = F.unix_millis(F.current_timestamp())
-    cells = C.records_as_cells(T.source_lines(spark, base), "value", load_version, "bulk-load")
-    C.write_cells(cells, root + "/cells")
-    register_table(spark, name, root + "/cells", CELL_TABLE_SCHEMA, ["writer", "version"])
-    current = C.current_cells(spark.table(name))
-    return current.select("row_key", "family", "qualifier", "value")
+    name = "cell_load_" + root.rsplit("-", 1)[-1]
+    load_lines(spark, T.source_lines(spark, base), name, root)
+    return C.current_cells(spark.table(name)).select("row_key", "family", "qualifier", "value")
+
+
+def text_load_existing_cells(spark: SparkSession, base: str) -> DataFrame:
+    """Load every landing line into a copy of the cell store, hiding what their row keys held.
+
+    Earlier versions stay stored.  ``loaded`` says which current cells come
+    from this load.
+    """
+    root = fresh_dir(spark, "load-existing")
+    name = "cell_load_" + root.rsplit("-", 1)[-1]
+    T.cell_store(spark, base).select(*CELL_TABLE_SCHEMA.fieldNames()).write.parquet(root)
+    register_table(spark, name, root, CELL_TABLE_SCHEMA)
+    version = load_lines(spark, T.source_lines(spark, base), name, root)
+    return C.current_cells(spark.table(name)).select(
+        "row_key", "family", "qualifier", "value", (F.col("version") == version).alias("loaded")
+    )

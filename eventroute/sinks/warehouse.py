@@ -89,22 +89,6 @@ def create_warehouse(spark: SparkSession, path: str) -> None:
     empty.write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
-def write_batches(rows: DataFrame, path: str) -> None:
-    """Write accepted rows carrying a ``batch`` column in the stream sink's layout.
-
-    One file per (table, date, batch); a rewrite of the same batches replaces
-    them (dynamic partition overwrite), so replays are idempotent.
-    """
-    (
-        rows.select(*ROW_COLUMNS, "batch")
-        .repartition(*PARTITION_COLUMNS, "batch")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS, "batch")
-        .parquet(path)
-    )
-
-
 def append_rejects(routed: DataFrame, path: str, extra: list[str] | None = None) -> None:
     """Append rejected rows with their raw value and reason, partitioned by reason."""
     cols = REJECT_COLUMNS + (extra or [])

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import collections
+import glob
 import json
+import os
+import shutil
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from eventroute.operators import cells as C
 from eventroute.operators.merge import upsert_by_key
 from eventroute.plans import cell_jobs, mapping_jobs, topic_jobs, warehouse_jobs
-from eventroute.session import fresh_dir
+from eventroute.session import checkpoint_root, fresh_dir
 from tests import plain_rules as R
 
 
@@ -209,3 +212,46 @@ def test_upsert_versions_record_the_writing_merge(spark):
     upsert_by_key(spark, second, path, keys, "ts")
     got = {r["offset"]: (r["v"], r["_version"]) for r in spark.read.parquet(path).collect()}
     assert got == {1: ("x", 1), 2: ("y2", 2)}
+
+
+def test_load_into_existing_cells(spark, small):
+    lines = {r["value"] for r in pq.read_table(small + "/source_lines.parquet").to_pylist()}
+    before = {tuple(r[:3]): r.value for r in cell_jobs.cells_current_state(spark, small).collect()}
+    after = {tuple(r[:3]): r for r in cell_jobs.text_load_existing_cells(spark, small).collect()}
+    assert before.keys() <= after.keys()
+    loaded = {key for key, r in after.items() if r.loaded}
+    assert loaded == {(f"rowkey{k}", "cf", "z") for k in range(1, 101)}
+    assert all(after[key].value in lines for key in loaded)
+    assert all(r.value == before[key] for key, r in after.items() if key not in loaded)
+
+
+def test_load_reports_whether_the_table_exists(spark, capsys):
+    path = fresh_dir(spark, "load-report")
+    lines = spark.createDataFrame([("a",)], "value string")
+    first = cell_jobs.load_lines(spark, lines, "load_report", path)
+    second = cell_jobs.load_lines(spark, lines, "load_report", path)
+    assert capsys.readouterr().out.splitlines() == ["table load_report exists: False", "table load_report exists: True"]
+    assert first < second and spark.table("load_report").count() == 2
+
+
+def test_recover_warehouse_from_cells(spark, tmp_path):
+    # Made-up cell values: a record, one without date, and values that are no routed records.
+    values = ['{"table":"Web ","date":"01-03-2024"}', '{"table":"web","date":""}', '{"table":7}', "null", "{"]
+    rows = [("k", "cf", "z", value, 1, k, "w") for k, value in enumerate(values)] + [("k", "cf", "table", "web", 1, 9, "w")]
+    cells = spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string, version long, seq long, writer string")
+    cells.write.parquet(f"{tmp_path}/cell_store.parquet")
+    got = sorted(map(tuple, warehouse_jobs.cells_recover_warehouse(spark, str(tmp_path)).collect()))
+    assert got == [
+        (0, None, "Web ", "01-03-2024"), (1, None, "web", None), (2, "missing_table", None, None),
+        (3, "not_object", None, None), (4, "malformed_json", None, None),
+    ]
+
+
+def test_rejected_lines_keep_their_byte_order_mark(spark, odd, tmp_path):
+    shutil.copyfile(odd + "/mapping_cells.parquet", tmp_path / "mapping_cells.parquet")
+    lines = spark.createDataFrame([("a.txt", 1, "\ufeffno json")], "path string, line_no long, value string")
+    lines.write.parquet(f"{tmp_path}/source_lines.parquet")
+    assert [r.error_reason for r in warehouse_jobs.text_route_ingest(spark, str(tmp_path)).collect()] == ["malformed_json"]
+    folders = glob.glob(checkpoint_root(spark).removeprefix("file:") + "/eventroute/text-ingest-*/rejects")
+    stored = spark.read.parquet(max(folders, key=os.path.getmtime))
+    assert [r.value for r in stored.collect()] == ["\ufeffno json"]
