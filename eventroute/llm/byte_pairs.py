@@ -33,9 +33,11 @@ PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 WORD_SHIFT, WORD_MASK = 8, 255
 BITS = [1 << k for k in range(256)]
 # Chunks between spaces, and parts, that a Python worker remembers.
-REMEMBERED_CHUNKS = 150_000
-REMEMBERED_PARTS = 350_000
+REMEMBERED_CHUNKS = 450_000
+REMEMBERED_PARTS = 50_000
 WIDE_SPACE = re.compile(r" \s|\s ")
+# A chunk of Latin letters, and signs after them, is a part for the letters and one for the signs.
+PLAIN_CHUNK = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
 
 def parse_ranks(content: str) -> dict[bytes, int]:
@@ -129,7 +131,7 @@ class BytePairEncoder:
             self.tokens[rank] = token
         self.split = regex.compile(pattern).findall
         self.parts = Remembered(self._encode_part, REMEMBERED_PARTS)
-        self.chunks = Remembered(lambda chunk: self._encode_parts(" " + chunk), REMEMBERED_CHUNKS)
+        self.chunks = Remembered(self._encode_chunk, REMEMBERED_CHUNKS)
 
     def encode(self, text: str) -> bytes:
         """The ids of the text as 32-bit integers."""
@@ -138,6 +140,14 @@ class BytePairEncoder:
         first, *rest = text.split(" ")
         return self._encode_parts(first) + self.chunks.joined(rest)
 
+    def _encode_chunk(self, chunk: str) -> bytes:
+        """The ids of a chunk and the space before it."""
+        plain = PLAIN_CHUNK.fullmatch(chunk)
+        if plain is None:
+            return self._encode_parts(" " + chunk)
+        letters, signs = plain.groups()
+        return self.chunks[letters] + self.parts[signs] if signs else self._encode_part(" " + letters)
+
     def _encode_parts(self, text: str) -> bytes:
         return self.parts.joined(self.split(text))
 
@@ -177,7 +187,7 @@ def decode_ids(ids: Column, rank_file: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(rank_file)
         for batch in batches:
-            yield pa.array((encoder.decode(value.values.to_numpy() if value.is_valid else []) for value in batch), type=pa.binary())
+            yield pa.array((encoder.decode(value.values.to_numpy().tolist() if value.is_valid else []) for value in batch), type=pa.binary())
 
     short_batches()
     return F.arrow_udf(decode, "binary")(ids)

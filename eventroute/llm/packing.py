@@ -34,7 +34,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Chunks of text, and parts of them, whose ids a Python worker remembers.
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 500_000
+REMEMBERED_PARTS = 300_000
 # Pieces of one length are numbered in this many independent runs.
 RUNS = 64
 
@@ -43,6 +44,10 @@ RUNS = 64
 # split as follows.  These are the tokenizer's own parts, stated for such characters.
 PLAIN_CHUNK = re.compile("[\\t\\n\\r -~À-ÖØ-öø-ÿ]*")
 PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
+# The model knows bytes by signs: visible Latin-1 characters stand for themselves, the other bytes,
+# in order, for the characters from 256 on.
+_UNSEEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SIGNS = {byte: 256 + k for k, byte in enumerate(_UNSEEN_BYTES)}
 
 
 class ChunkEncoder:
@@ -55,8 +60,9 @@ class ChunkEncoder:
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.chunks = Remembered(self._encode_chunk, REMEMBERED_CHUNKS)
-        self.plain_parts = Remembered(self._encode_normal, REMEMBERED_CHUNKS)
+        self.plain_parts = Remembered(self._encode_plain_part, REMEMBERED_PARTS)
 
     def encode(self, text: str) -> bytes:
         """Ids of the text without special tokens, as little-endian unsigned 32-bit integers."""
@@ -64,12 +70,16 @@ class ChunkEncoder:
 
     def _encode_chunk(self, chunk: str) -> bytes:
         if PLAIN_CHUNK.fullmatch(chunk):
-            return self.plain_parts.joined(PLAIN_PARTS.findall(chunk.lower()))
-        return self._encode_normal(self.tokenizer.normalizer.normalize_str(chunk))
+            lower = chunk.lower()
+            return self.plain_parts[lower] if chunk.isalpha() else self.plain_parts.joined(PLAIN_PARTS.findall(lower))
+        normal = self.tokenizer.normalizer.normalize_str(chunk)
+        return b"".join(self._ids(part) for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
 
-    def _encode_normal(self, text: str) -> bytes:
-        parts = [text] if text.isascii() and text.isalpha() else [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-        return array("I", [token.id for part in parts for token in self.tokenizer.model.tokenize(part)]).tobytes()
+    def _encode_plain_part(self, part: str) -> bytes:
+        return self._ids(part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_SIGNS))
+
+    def _ids(self, part: str) -> bytes:
+        return array("I", [token.id for token in self.model.tokenize(part)]).tobytes()
 
 
 @lru_cache(maxsize=1)
