@@ -2,8 +2,9 @@
 
 Each text gives two histograms: its characters by class (vowel and consonant letters, capitals,
 digits, spaces, punctuation, symbols, letters beyond ASCII) and its words by common word (with one
-bin for all other words).  The references are the mean histograms of the documents of each
-language, over the whole table.  A text is rejected when its Jensen-Shannon distance to the nearest
+bin for all other words).  The references are the mean histograms of the texts of each language,
+over the whole table.  Every distinct text counts once and only if it passes the base rules, so a
+text does not become the norm by being copied.  A text is rejected when its Jensen-Shannon distance to the nearest
 reference is too large in either histogram.  Short texts say little about a distribution, so each
 histogram has a length under which it decides nothing.
 
@@ -108,17 +109,22 @@ def base_counts(text: str) -> dict[str, int]:
     }
 
 
+def fails_base_rules(found: dict[str, int]) -> bool:
+    """Whether a text with these ``base_counts`` is too short or repeats itself too much."""
+    return found["n_words"] < LEAST_WORDS or 100 * found["n_repeat_words"] > MOST_REPEATED_PERCENT * found["n_words"]
+
+
 def language_references(docs: DataFrame) -> np.ndarray:
-    """Mean histograms of each language, one row each, over all documents long enough to have one.
+    """Mean histograms of each language, one row each, over its distinct texts that pass the base rules.
 
     Documents without a language count as one more language.  Only the references come to the
-    driver, at most ``MOST_LANGUAGES`` of them, those with the most documents.
+    driver, at most ``MOST_LANGUAGES`` of them, those with the most texts.
     """
 
     def make() -> Callable[[str], list[float] | None]:
         def shares(text: str) -> list[float] | None:
             classes, common = histograms(text)
-            if common.sum() < LEAST_WORDS or not classes.sum():
+            if common.sum() < LEAST_WORDS or not classes.sum() or fails_base_rules(base_counts(text)):
                 return None
             return [*(classes / classes.sum()), *(common / common.sum())]
 
@@ -127,8 +133,9 @@ def language_references(docs: DataFrame) -> np.ndarray:
     shares = per_text(make, "array<double>", pa.list_(pa.float64()))
     width = len(CHARACTER_CLASSES) + len(_LISTED) + 1
     means = (
-        docs.select(F.col("lang").alias("language"), shares(F.col("text")).alias("shares"))
+        docs.select(F.col("lang").alias("language"), F.md5("text").alias("print"), shares(F.col("text")).alias("shares"))
         .filter(F.col("shares").isNotNull())
+        .distinct()
         .groupBy("language")
         .agg(F.count("*").alias("n"), *(F.avg(F.col("shares")[k]).alias(f"s{k}") for k in range(width)))
         .orderBy(F.desc("n"), "language")
@@ -150,7 +157,7 @@ def quality_report(text: Column, references: np.ndarray) -> Column:
         def report(value: str) -> dict:
             found = base_counts(value)
             classes, common = histograms(value)
-            failed = found["n_words"] < LEAST_WORDS or 100 * found["n_repeat_words"] > MOST_REPEATED_PERCENT * found["n_words"]
+            failed = fails_base_rules(found)
             by_class = by_word = None
             if len(references) and classes.sum() >= LEAST_CLASS_CHARS:
                 by_class = float(jensen_shannon(classes, class_references).min())
