@@ -7,7 +7,8 @@ falls below zero the step goes the other way, which keeps the model from fitting
 by heart (non-negative positive-unlabelled learning).
 
 Features are words and word beginnings, so that inflected and compound forms count too.  The ones
-kept are those that, by the sample, make a text more likely toxic than not, and not by chance.
+kept are all those that, by the sample, make a text more likely toxic than not, and not by chance.
+Every distinct text counts once, so the words of a much copied one weigh no more than others.
 """
 
 from __future__ import annotations
@@ -23,10 +24,9 @@ from pyspark.sql import functions as F
 from eventroute.llm.texts import held_out, per_text, read_texts, sample_ids, store, training_labels
 from eventroute.sources.tables import read_table
 
-# Bounds of the training sample, in documents, and of the features that the model keeps.
+# Bounds of the training sample, in distinct texts.
 MOST_TOXIC = 3000
 MOST_UNLABELLED = 9000
-FEATURES = 400
 # A feature this surprising comes up by chance in fewer than one of 20,000.
 LEAST_SURPRISE = 10.0
 BEGINNINGS = (4, 5, 6)
@@ -61,16 +61,37 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
-def fit_non_negative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
+@dataclass(frozen=True)
+class Presence:
+    """Which texts have which features, as the places of the ones in a matrix of texts by features."""
+
+    text: np.ndarray
+    feature: np.ndarray
+    n_texts: int
+    n_features: int
+
+    @classmethod
+    def of(cls, found: list[np.ndarray], n_features: int) -> Presence:
+        text = np.repeat(np.arange(len(found)), [len(features) for features in found])
+        return cls(text, np.concatenate(found).astype(np.intp), len(found), n_features)
+
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """For each text the sum of its features' weights."""
+        return np.bincount(self.text, weights[self.feature], self.n_texts)
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """For each feature the sum of its texts' values, and that of all texts last."""
+        return np.append(np.bincount(self.feature, values[self.text], self.n_features), values.sum())
+
+
+def fit_non_negative(toxic: Presence, unlabelled: Presence, prior: float) -> tuple[np.ndarray, float]:
     """Weights and bias with the least corrected risk, by full-batch Adam steps."""
-    both = np.hstack([np.vstack([toxic, unlabelled]), np.ones((len(toxic) + len(unlabelled), 1), dtype=np.float32)])
-    p, u = both[: len(toxic)], both[len(toxic) :]
-    w = np.zeros(both.shape[1])
+    w = np.zeros(toxic.n_features + 1)
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, STEPS + 1):
-        says_p, says_u = 1 / (1 + np.exp(-np.clip(p @ w, -50, 50))), 1 / (1 + np.exp(-np.clip(u @ w, -50, 50)))
-        slope_p = (says_p * (1 - says_p)) @ p / len(p)
-        slope_u = (says_u * (1 - says_u)) @ u / len(u)
+        says_p, says_u = (1 / (1 + np.exp(-np.clip(side.sums(w[:-1]) + w[-1], -50, 50))) for side in (toxic, unlabelled))
+        slope_p = toxic.totals(says_p * (1 - says_p)) / toxic.n_texts
+        slope_u = unlabelled.totals(says_u * (1 - says_u)) / unlabelled.n_texts
         harmless_risk = says_u.mean() - prior * says_p.mean()
         slope = -prior * slope_p + slope_u - prior * slope_p if harmless_risk >= 0 else prior * slope_p - slope_u
         slope = slope + SHRINKAGE * w
@@ -79,24 +100,39 @@ def fit_non_negative(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) ->
     return w[:-1], float(w[-1])
 
 
+def distinct_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, print, label) of one document for each distinct text outside the held-out fold.
+
+    The label is the largest that any document with the text has, null if none has one.
+    """
+    prints = docs.filter(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", text_print(F.col("text")))
+    known = prints.join(training_labels(labels, "toxic"), "doc_id", "left")
+    return known.groupBy("print").agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
+
+
+def text_print(text: Column) -> Column:
+    """What tells one text from another, in 32 characters; a null text counts as empty."""
+    return F.md5(F.coalesce(text, F.lit(""))).alias("print")
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit a model to ``docs`` (doc_id, text) and the confirmed ones of ``labels`` (doc_id, toxic).
 
     Documents of the held-out fold are never used.  The prior is the share of toxic ones among
-    the labels.  Without any toxic document the model calls every text harmless.
+    the distinct labelled texts.  Without any toxic text the model calls every text harmless.
     """
-    known = training_labels(labels, "toxic")
-    prior = known.agg(F.avg("label")).first()[0] or 0.0
-    toxic = sample_ids(known.filter("label = 1").select("doc_id"), MOST_TOXIC)
-    open_ids = docs.select("doc_id").filter(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).distinct()
-    unlabelled = sample_ids(open_ids, MOST_UNLABELLED)
-    # At most MOST_TOXIC + MOST_UNLABELLED ids, so every task can hold them.
+    texts = store(distinct_texts(docs, labels), "toxicity-texts")
+    prior = texts.agg(F.avg("label")).first()[0] or 0.0
+    toxic = sample_ids(texts.filter("label = 1").select("doc_id", "print"), MOST_TOXIC)
+    unlabelled = sample_ids(texts.select("doc_id", "print"), MOST_UNLABELLED)
+    # At most MOST_TOXIC + MOST_UNLABELLED rows, so every task can hold them.
     sides = toxic.withColumn("confirmed", F.lit(1)).unionByName(unlabelled.withColumn("confirmed", F.lit(0)))
-    sides = sides.groupBy("doc_id").agg(F.max("confirmed").alias("toxic"), F.max(1 - F.col("confirmed")).alias("unlabelled"))
+    sides = sides.groupBy("doc_id", "print").agg(F.max("confirmed").alias("toxic"), F.max(1 - F.col("confirmed")).alias("unlabelled"))
 
     features = per_text(lambda: lambda text: list(text_features(text)), "array<binary>", pa.list_(pa.binary()))
     sample = store(
-        docs.select("doc_id", "text").join(F.broadcast(sides), "doc_id")
+        docs.select("doc_id", "text", text_print(F.col("text"))).join(F.broadcast(sides), ["doc_id", "print"])
+        .dropDuplicates(["print"])
         .select("toxic", "unlabelled", features(F.col("text")).alias("features")),
         "toxicity-sample",
     )
@@ -111,22 +147,20 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     telling = (
         sample.select("toxic", "unlabelled", F.explode("features").alias("feature"))
         .groupBy("feature").agg(F.sum("toxic").alias("t"), F.sum("unlabelled").alias("u"))
-        .filter(prior * F.col("t") / sizes[0] >= 0.5 * F.col("u") / sizes[1]).withColumn("surprise", surprise).filter(F.col("surprise") >= LEAST_SURPRISE)
-        .orderBy(F.desc("surprise"), "feature").limit(FEATURES)
+        .filter(prior * F.col("t") / sizes[0] >= 0.5 * F.col("u") / sizes[1]).filter(surprise >= LEAST_SURPRISE)
     )
-    kept = [bytes(row.feature) for row in telling.collect()]
+    kept = sorted(bytes(row.feature) for row in telling.select("feature").collect())
     place = {feature: k for k, feature in enumerate(kept)}
-    listed = F.array(*(F.lit(feature) for feature in kept)) if kept else F.array().cast("array<binary>")
-    rows = sample.select("toxic", "unlabelled", F.array_intersect("features", listed).alias("features")).collect()
 
-    def matrix(side: str) -> np.ndarray:
-        chosen = [row for row in rows if row[side]]
-        out = np.zeros((len(chosen), len(kept)), dtype=np.float32)
-        for at, row in enumerate(chosen):
-            out[at, [place[bytes(feature)] for feature in row.features]] = 1
-        return out
+    def places(found: list[bytes]) -> bytes:
+        return np.array(sorted(place[feature] for feature in found if feature in place), dtype=np.int32).tobytes()
+
+    rows = sample.select("toxic", "unlabelled", per_text(lambda: places, "binary", pa.binary())(F.col("features")).alias("places")).collect()
+
+    def presence(side: str) -> Presence:
+        return Presence.of([np.frombuffer(row.places, dtype=np.int32) for row in rows if row[side]], len(kept))
 
-    weights, bias = fit_non_negative(matrix("toxic"), matrix("unlabelled"), float(prior))
+    weights, bias = fit_non_negative(presence("toxic"), presence("unlabelled"), float(prior))
     return ToxicityModel(dict(zip(kept, weights.tolist(), strict=True)), bias)
 
 
