@@ -28,6 +28,8 @@ INLINE = frozenset(
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("script style noscript template head title svg math iframe object select textarea button".split())
+# A head whose end tag is left out ends where anything else begins.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # An element of the first kind ends where the next of these begins, or with its parent.
 CLOSED_BY = {
     "p": frozenset("p div ul ol table section article aside nav header footer main form h1 h2 h3 h4 h5 h6 pre blockquote hr".split()),
@@ -72,6 +74,8 @@ class _Blocks(HTMLParser):
         self.words, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (tag not in IN_HEAD and self._in_head()):
+            self.handle_endtag("head")
         if tag in INLINE:
             self.words.append(" " if tag in ("br", "img") else "")
         else:
@@ -87,6 +91,9 @@ class _Blocks(HTMLParser):
             features = tuple(dict.fromkeys((*features, f"in {tag}", *(f"named {name}" for name in names))))
         self.open.append((tag, features, hidden or tag in HIDDEN, main or LABEL in values))
 
+    def _in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def _block_tag(self) -> str:
         return next((tag for tag, *_ in reversed(self.open) if tag not in INLINE), "")
 
@@ -101,6 +108,8 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self._in_head() and not data.isspace():
+            self.handle_endtag("head")
         tag, features, hidden, main = self.open[-1] if self.open else ("", (), False, False)
         if hidden:
             return
