@@ -9,7 +9,8 @@ likely labelling of the whole page.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Container
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -37,7 +38,6 @@ CLOSED_BY = {
     "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "option": frozenset(["option"]),
 }
 LABEL = "data-main"
-DEEPEST = 200
 
 STEPS = 300
 STEP_SIZE = 0.5
@@ -55,13 +55,21 @@ class Block:
 
 
 class _Blocks(HTMLParser):
-    """Collects leaf blocks; unclosed and stray tags do no harm."""
+    """Collects leaf blocks; unclosed and stray tags do no harm.
 
-    def __init__(self) -> None:
+    Of the features of where a block stands only those in ``known`` are kept, if it is given, so
+    that they stay few however deep a page nests.
+    """
+
+    def __init__(self, known: Container[str] | None = None) -> None:
         super().__init__(convert_charrefs=True)
+        self.known = known
         self.blocks: list[Block] = []
         # Open elements: tag, features of it and all around it, hidden, marked as main text.
         self.open: list[tuple[str, tuple[str, ...], bool, bool]] = []
+        # Where in that list the elements of each tag are, and the block elements of any tag.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.block_places: list[int] = []
         self.words: list[str] = []
         self.linked = 0
         self.around: tuple[tuple[str, ...], bool] = ((), False)
@@ -82,30 +90,38 @@ class _Blocks(HTMLParser):
             self.finish_block()
             if self.open and tag in CLOSED_BY.get(self._block_tag(), ()):
                 self.handle_endtag(self._block_tag())
-        if tag in EMPTY or len(self.open) >= DEEPEST:
+        if tag in EMPTY:
             return
         _, features, hidden, main = self.open[-1] if self.open else ("", (), False, False)
         values = dict(attrs)
         if tag not in INLINE:
             names = _NAMES.findall(f"{values.get('class') or ''} {values.get('id') or ''} {values.get('role') or ''}".lower())
-            features = tuple(dict.fromkeys((*features, f"in {tag}", *(f"named {name}" for name in names))))
+            added = dict.fromkeys((f"in {tag}", *(f"named {name}" for name in names)))
+            added = [f for f in added if f not in features and (self.known is None or f in self.known)]
+            features = (*features, *added) if added else features
+            self.block_places.append(len(self.open))
+        self.places[tag].append(len(self.open))
         self.open.append((tag, features, hidden or tag in HIDDEN, main or LABEL in values))
 
     def _in_head(self) -> bool:
         return bool(self.open) and self.open[-1][0] == "head"
 
     def _block_tag(self) -> str:
-        return next((tag for tag, *_ in reversed(self.open) if tag not in INLINE), "")
+        return self.open[self.block_places[-1]][0] if self.block_places else ""
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.finish_block()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                return
-            if tag in INLINE and self.open[at][0] not in INLINE:
-                return
+        # The end of an inline element does not reach beyond the block that it stands in.
+        outermost = self.block_places[-1] if tag in INLINE and self.block_places else 0
+        if not self.places[tag] or self.places[tag][-1] < outermost:
+            return
+        at = self.places[tag][-1]
+        for closed, *_ in self.open[at:]:
+            self.places[closed].pop()
+            if closed not in INLINE:
+                self.block_places.pop()
+        del self.open[at:]
 
     def handle_data(self, data: str) -> None:
         if self._in_head() and not data.isspace():
@@ -132,9 +148,12 @@ def text_features(text: str, linked: int) -> tuple[str, ...]:
     )
 
 
-def page_blocks(html: str) -> list[Block]:
-    """The page's visible leaf blocks in order.  A tag cut off by the end of the page is ignored."""
-    parser = _Blocks()
+def page_blocks(html: str, known: Container[str] | None = None) -> list[Block]:
+    """The page's visible leaf blocks in order.  A tag cut off by the end of the page is ignored.
+
+    With ``known``, features of where a block stands are left out if they are not in it.
+    """
+    parser = _Blocks(known)
     parser.feed(_CUT_TAG.sub("", html) if "<" in html[-2000:] else html)
     parser.close()
     parser.finish_block()
@@ -213,7 +232,7 @@ def default_model() -> PageModel:
 
 def main_text(html: str, model: PageModel) -> str:
     """The page's main blocks, one a line, white space inside a block as single spaces."""
-    blocks = page_blocks(html)
+    blocks = page_blocks(html, model.features)
     return "\n".join(block.text for block, main in zip(blocks, model.label(blocks), strict=True) if main)
 
 
