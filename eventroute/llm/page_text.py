@@ -44,6 +44,8 @@ STEP_SIZE = 0.5
 SHRINKAGE = 0.0002
 
 _CUT_TAG = re.compile(r"<(?:[a-zA-Z/!?][^<>]*)?\Z")
+# A start tag cut off after a quoted value with < or > in it, or within inline data.
+_CUT_QUOTES = re.compile(r"""<[a-zA-Z](?:[^<>"']++|"[^"]*+"|'[^']*+')*+(?:"(?:data:[^"]*+|[^"<]*+)|'(?:data:[^']*+|[^'<]*+))?\Z""")
 _NAMES = re.compile(r"[a-z]+")
 
 
@@ -74,6 +76,9 @@ class _Blocks(HTMLParser):
         self.linked = 0
         self.around: tuple[tuple[str, ...], bool] = ((), False)
 
+    def parse_starttag(self, i: int) -> int:
+        return len(self.rawdata) if _CUT_QUOTES.match(self.rawdata, i) else super().parse_starttag(i)
+
     def finish_block(self) -> None:
         text = " ".join("".join(self.words).split())
         if text:
@@ -154,7 +159,8 @@ def page_blocks(html: str, known: Container[str] | None = None) -> list[Block]:
     With ``known``, features of where a block stands are left out if they are not in it.
     """
     parser = _Blocks(known)
-    parser.feed(_CUT_TAG.sub("", html) if "<" in html[-2000:] else html)
+    last = html.rfind("<")
+    parser.feed(html[:last] if last >= 0 and _CUT_TAG.match(html, last) else html)
     parser.close()
     parser.finish_block()
     return parser.blocks
