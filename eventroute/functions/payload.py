@@ -176,32 +176,3 @@ def to_json_text(doc: Column | str) -> Column:
     faster than a map of separate variants.
     """
     return F.to_json(F.to_variant_object(_c(doc)))
-
-
-# Nesting depth to which ``fractions_as_doubles`` rewrites numbers.
-FRACTION_DEPTH = 4
-
-
-def fractions_as_doubles(v: Column | str, depth: int = FRACTION_DEPTH) -> Column:
-    """The variant with every number written with a fraction part turned into a DOUBLE.
-
-    Variant keeps ``10.0`` as a scale-0 decimal and prints it as ``10``; as a
-    double it prints ``10.0`` again, so JSON text made from the result still
-    says "fraction" to a reader inferring types.  Objects and arrays are
-    rewritten down to ``depth`` levels.
-    """
-    v = _c(v)
-    shape = F.schema_of_variant(v)
-    fraction = shape.startswith("DECIMAL") & ~shape.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)$")
-    out = F.when(fraction, v.try_cast("double").cast("variant"))
-    if depth > 0:
-        obj = v.try_cast(ENVELOPE_TYPE)
-        arr = v.try_cast("array<variant>")
-        out = out.when(
-            shape.startswith("OBJECT"),
-            F.to_variant_object(F.transform_values(obj, lambda _k, x: fractions_as_doubles(x, depth - 1))),
-        ).when(
-            shape.startswith("ARRAY"),
-            F.to_variant_object(F.transform(arr, lambda x: fractions_as_doubles(x, depth - 1))),
-        )
-    return out.otherwise(v)

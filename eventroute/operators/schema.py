@@ -21,32 +21,69 @@ def top_level_fields(df: DataFrame, doc: str, keep: list[str]) -> DataFrame:
     )
 
 
-def infer_table_schemas(spark: SparkSession, routed: DataFrame, stage_path: str) -> DataFrame:
-    """``(table, field, data_type)`` inferred by Spark's JSON reader, one schema per table.
-
-    Accepted records (``doc``, the routed map) are staged as JSON lines split
-    by a hash of their table, with numbers written with a fraction part kept
-    as fractions (``P.fractions_as_doubles``).  Each table's folder is then
-    read with schema inference: integers become ``bigint``, fractions
-    ``double`` (mixed with integers too), arrays ``array<T>``, objects
-    ``struct<...>`` with sorted fields, null-only fields ``string``, other
-    mixes ``string``; fields holding only empty objects vanish.  Inference is
-    a distributed scan per table; only the schema, never the rows, reaches the
-    Spark driver.  Key case is kept (``Date`` and ``date`` are separate fields).
+def nested_value_types(values: DataFrame) -> dict[tuple[str, ...], set[str]]:
+    """JSON types met at each place below ``values`` (table, path, value), at any depth.
+
+    A place is the table followed by the path: the key of a field after a dot, or ``[]`` for the
+    elements of an array.  Objects and arrays are opened level by level until none is left; each
+    level is checkpointed, so none is computed again for the next.  Only the distinct (table, path,
+    type) come to the driver.
+    """
+    types: dict[tuple[str, ...], set[str]] = {}
+    while True:
+        found = values.select("table", "path", P.json_type("value").alias("type")).distinct().collect()
+        for row in found:
+            types.setdefault((row["table"], *row["path"]), set()).add(row["type"])
+        if not any(row["type"] in ("object", "array") for row in found):
+            return types
+        fields = F.transform(
+            F.map_entries(P.as_object("value")),
+            lambda e: F.struct(F.concat(F.lit("."), e["key"]).alias("step"), e["value"].alias("value")),
+        )
+        elements = F.transform(
+            F.col("value").try_cast("array<variant>"), lambda v: F.struct(F.lit("[]").alias("step"), v.alias("value"))
+        )
+        inner = values.select("table", "path", F.explode(F.coalesce(fields, elements)).alias("_e"))
+        values = inner.select(
+            "table", F.concat("path", F.array("_e.step")).alias("path"), F.col("_e.value").alias("value")
+        ).checkpoint()
+
+
+def sql_type_name(types: set[str], inner: dict[str, str | None]) -> str | None:
+    """SQL type of values with these JSON types, or None if they hold only empty objects.
+
+    ``inner`` has the type names of what is inside them, by field or ``[]``; it is None for what
+    holds only empty objects.
+    """
+    types = types - {"null"}
+    if types == {"array"}:
+        # An array that is always empty counts as one of nulls.
+        element = inner.get("[]", "string")
+        return None if element is None else f"array<{element}>"
+    if types == {"object"}:
+        fields = ",".join(f"{step[1:]}:{name}" for step, name in sorted(inner.items()) if name is not None)
+        return f"struct<{fields}>" if fields else None
+    if types == {"integer"}:
+        return "bigint"
+    if types and types <= {"integer", "fraction"}:
+        return "double"
+    return "boolean" if types == {"boolean"} else "string"
+
+
+def infer_table_schemas(spark: SparkSession, routed: DataFrame) -> DataFrame:
+    """``(table, field, data_type)`` of the accepted records (``doc``, the routed map) of each table.
+
+    Integers become ``bigint``, fractions ``double`` (mixed with integers too), arrays ``array<T>``,
+    objects ``struct<...>`` with sorted fields, null-only fields ``string``, other mixes ``string``;
+    fields holding only empty objects vanish.  Key case is kept (``Date`` and ``date`` are separate
+    fields).
     """
-    typed_text = P.to_json_text(F.transform_values("doc", lambda _k, v: P.fractions_as_doubles(v)))
-    staged = routed.select(
-        typed_text.alias("value"), F.abs(F.xxhash64("table")).cast("string").alias("_tid")
+    top = routed.select("table", F.explode(F.map_entries("doc")).alias("_e")).select(
+        "table", F.array(F.concat(F.lit("."), F.col("_e.key"))).alias("path"), F.col("_e.value").alias("value")
     )
-    staged.write.mode("overwrite").partitionBy("_tid").text(stage_path)
-    tables = routed.select("table", F.abs(F.xxhash64("table")).cast("string").alias("_tid")).distinct()
-    rows = []
-    previous = spark.conf.get("spark.sql.caseSensitive", "false")
-    spark.conf.set("spark.sql.caseSensitive", "true")
-    try:
-        for r in tables.collect():
-            schema = spark.read.json(f"{stage_path}/_tid={r['_tid']}").schema
-            rows.extend((r["table"], f.name, f.dataType.simpleString()) for f in schema.fields)
-    finally:
-        spark.conf.set("spark.sql.caseSensitive", previous)
+    types = nested_value_types(top)
+    names: dict[tuple[str, ...], dict[str, str | None]] = {}
+    for place in sorted(types, key=len, reverse=True):
+        names.setdefault(place[:-1], {})[place[-1]] = sql_type_name(types[place], names.pop(place, {}))
+    rows = [(table, step[1:], name) for (table,), fields in names.items() for step, name in fields.items() if name]
     return spark.createDataFrame(rows, "table string, field string, data_type string")

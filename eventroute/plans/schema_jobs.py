@@ -9,7 +9,6 @@ from eventroute.functions.dates import utc_date
 from eventroute.operators.joins import dimension_join
 from eventroute.operators.schema import infer_table_schemas, top_level_fields
 from eventroute.plans.common import accepted, flattened_positions, routed_positions
-from eventroute.session import fresh_dir
 
 
 def json_schema_infer(spark: SparkSession, base: str) -> DataFrame:
@@ -17,7 +16,7 @@ def json_schema_infer(spark: SparkSession, base: str) -> DataFrame:
     routed = accepted(routed_positions(spark, base)).select(
         "table", "record", "doc"
     ).checkpoint()
-    types = infer_table_schemas(spark, routed, fresh_dir(spark, "schema-infer") + "/stage")
+    types = infer_table_schemas(spark, routed)
     present = top_level_fields(routed, "doc", ["table"]).groupBy("table", "field").agg(
         F.count(F.lit(1)).alias("present")
     )

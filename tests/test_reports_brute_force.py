@@ -9,7 +9,9 @@ import statistics
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from eventroute.operators.schema import infer_table_schemas
 from eventroute.plans import activity_jobs as A
 from eventroute.plans import envelope_jobs as EJ
 from eventroute.plans import mapping_jobs as MJ
@@ -469,3 +471,12 @@ def test_inferred_types(spark, routed):
             types[key] = _merge(types[key], _kind(v)) if key in types else _kind(v)
     expected = sorted(((t, f, _render(k)) for (t, f), k in types.items() if _render(k) is not None), key=repr)
     assert _rows(SJ.json_schema_infer(spark, base), ["table", "field", "data_type"]) == expected
+
+
+def test_inferred_types_at_any_depth(spark):
+    deep = '{"a":' * 9 + '[{"b":10.0,"c":1,"d":[],"e":{},"f":[{}]},{"b":null,"c":2.0}]' + "}" * 9
+    docs = spark.createDataFrame([("t", deep), ("t", '{"m":[1,"x"],"n":null,"o":{}}')], "table string, text string")
+    routed = docs.select("table", F.parse_json("text").cast("map<string,variant>").alias("doc"))
+    inner = "array<struct<b:double,c:double,d:array<string>>>"
+    expected = [("a", "struct<a:" * 8 + inner + ">" * 8), ("m", "array<string>"), ("n", "string")]
+    assert sorted((r.field, r.data_type) for r in infer_table_schemas(spark, routed).collect()) == expected
