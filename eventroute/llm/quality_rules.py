@@ -48,8 +48,6 @@ MOST_CLASS_DISTANCE = 0.2
 MOST_WORD_DISTANCE = 0.4
 LEAST_CLASS_CHARS = 200
 LEAST_COMMON_WORDS = 100
-# References are few however many values the column of languages has.
-MOST_LANGUAGES = 50
 
 SPACES = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -118,7 +116,7 @@ def language_references(docs: DataFrame) -> np.ndarray:
     """Mean histograms of each language, one row each, over its distinct texts that pass the base rules.
 
     Documents without a language count as one more language.  Only the references come to the
-    driver, at most ``MOST_LANGUAGES`` of them, those with the most texts.
+    driver, one for each value of the column of languages.
     """
 
     def make() -> Callable[[str], list[float] | None]:
@@ -137,11 +135,10 @@ def language_references(docs: DataFrame) -> np.ndarray:
         .filter(F.col("shares").isNotNull())
         .distinct()
         .groupBy("language")
-        .agg(F.count("*").alias("n"), *(F.avg(F.col("shares")[k]).alias(f"s{k}") for k in range(width)))
-        .orderBy(F.desc("n"), "language")
-        .limit(MOST_LANGUAGES)
+        .agg(*(F.avg(F.col("shares")[k]).alias(f"s{k}") for k in range(width)))
+        .orderBy("language")
     )
-    return np.array([row[2:] for row in means.collect()], dtype=float).reshape(-1, width)
+    return np.array([row[1:] for row in means.collect()], dtype=float).reshape(-1, width)
 
 
 def quality_report(text: Column, references: np.ndarray) -> Column:
