@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from eventroute.llm import centroids, vector_codes
+from eventroute.llm import centroids, near_vectors, vector_codes, vector_graph
 from eventroute.llm.vectors import squared_distances
 
 LENGTH = 8
@@ -96,3 +96,55 @@ def test_cover_tree_gives_runs_away_whole():
 def test_distances_of_large_integers_are_exact():
     points = np.array([[1 << 27, -(1 << 27) + 1]])
     assert squared_distances(points, -points).tolist() == [[4 * ((1 << 54) + ((1 << 27) - 1) ** 2)]]
+
+
+def plain_links(rows: list[tuple], least: float) -> dict[int, tuple]:
+    """Links and components of every row number by comparing all pairs."""
+    fits = [r[1] is not None and r[2] is not None and len(r[1]) > 0 and all(x is not None and np.isfinite(x) for x in r[1]) and any(r[1]) for r in rows]
+    units = [vector_graph.unit_rows(np.array([r[1]], dtype=np.float32))[0] if fit else None for r, fit in zip(rows, fits, strict=True)]
+    near = {
+        i: [j for j in range(len(rows)) if i != j and fits[i] and fits[j] and rows[i][2] == rows[j][2]
+            and len(units[i]) == len(units[j]) and units[i] @ units[j] >= least]
+        for i in range(len(rows))
+    }
+    wanted = {}
+    for i, row in enumerate(rows):
+        reached, todo = {i}, [i]
+        while todo:
+            new = set(near[todo.pop()]) - reached
+            reached |= new
+            todo += new
+        least_id = min((rows[j][0] for j in reached if rows[j][0] is not None), default=None)
+        wanted[i] = (row[0], len(near[i]), least_id, row[0] == least_id)
+    return wanted
+
+
+@pytest.mark.parametrize("shard_nodes", [4096, 60])
+def test_near_vectors_equal_all_pairs(spark, shard_nodes):
+    rng = random.Random(5)
+    rows = made_up_rows(300, seed=9)
+    middles = [[rng.gauss(0, 1) for _ in range(LENGTH)] for _ in range(40)]
+    for _ in range(400):
+        rows.append((len(rows) + 10, [x + rng.gauss(0, 0.1) for x in rng.choice(middles)], 1, None, None, None, None))
+    found = near_vectors.link_vectors(spark.createDataFrame(rows, COLUMNS).repartition(3), 0.98, shard_nodes)
+    wanted = plain_links(rows, 0.98)
+    assert sum(links for _, links, _, _ in wanted.values()) > 1000
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(wanted.values(), key=repr)
+
+
+def test_no_near_vectors_among_none(spark):
+    assert near_vectors.link_vectors(spark.createDataFrame([], COLUMNS)).count() == 0
+    rows = [(4, None, 1, None, None, None, None), (None, [1.0], None, None, None, None, None)]
+    found = near_vectors.link_vectors(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert sorted(map(tuple, found), key=repr) == [(4, 0, 4, True), (None, 0, None, True)]
+
+
+def test_graph_search_finds_a_group_from_afar():
+    rng = np.random.default_rng(3)
+    group = rng.normal(size=64) + rng.normal(size=(200, 64)) * 0.1
+    units = vector_graph.unit_rows(np.concatenate([rng.normal(size=(2000, 64)), group]))
+    start, to, _ = vector_graph.robust_graph(units, 16)
+    assert np.bincount(start).max() < 200
+    queries = units[-200:]
+    one, other = vector_graph.range_search(units, start, to, queries, np.arange(2000, 2200), vector_graph.shard_centre(units), 0.95, 32)
+    assert sorted(zip(one, other, strict=True)) == list(zip(*np.nonzero(queries @ units.T >= 0.95), strict=True))
