@@ -6,23 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventroute.functions.dates import utc_date
-from eventroute.operators.joins import dimension_join
 from eventroute.operators.schema import infer_table_schemas, top_level_fields
 from eventroute.plans.common import accepted, flattened_positions, routed_positions
 
 
 def json_schema_infer(spark: SparkSession, base: str) -> DataFrame:
     """One inferred SQL type per (table, top-level field), with how many records have it."""
-    routed = accepted(routed_positions(spark, base)).select(
-        "table", "record", "doc"
-    ).checkpoint()
-    types = infer_table_schemas(spark, routed)
-    present = top_level_fields(routed, "doc", ["table"]).groupBy("table", "field").agg(
-        F.count(F.lit(1)).alias("present")
-    )
-    return dimension_join(present, types, ["table", "field"], "inner").select(
-        "table", "field", "data_type", "present"
-    )
+    return infer_table_schemas(spark, accepted(routed_positions(spark, base)).select("table", "doc"))
 
 
 def schema_drift_report(spark: SparkSession, base: str) -> DataFrame:

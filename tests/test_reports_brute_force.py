@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from eventroute.operators.schema import infer_table_schemas
+from eventroute.operators.schema import infer_table_schemas, shape_places
 from eventroute.plans import activity_jobs as A
 from eventroute.plans import envelope_jobs as EJ
 from eventroute.plans import mapping_jobs as MJ
@@ -480,3 +480,11 @@ def test_inferred_types_at_any_depth(spark):
     inner = "array<struct<b:double,c:double,d:array<string>>>"
     expected = [("a", "struct<a:" * 8 + inner + ">" * 8), ("m", "array<string>"), ("n", "string")]
     assert sorted((r.field, r.data_type) for r in infer_table_schemas(spark, routed).collect()) == expected
+
+
+def test_shapes_are_taken_apart_by_place():
+    shape = "OBJECT<``: BIGINT, Date: DECIMAL(3,1), `a b`: ARRAY<OBJECT<`c``,>`: ARRAY<VOID>, d: VARIANT>>, e: OBJECT<>, f: DECIMAL(20,0)>"
+    assert {"/".join(p["path"]): p["type"] for p in shape_places(shape)} == {
+        "": "object", ".": "integer", ".Date": "fraction", ".a b": "array", ".a b/[]": "object", ".a b/[]/.c`,>": "array",
+        ".a b/[]/.c`,>/[]": "null", ".a b/[]/.d": "mixed", ".e": "object", ".f": "long_integer",
+    }
