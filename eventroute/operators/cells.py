@@ -9,11 +9,14 @@ table never replace each other's data.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventroute.operators.joins import dimension_join
 from eventroute.operators.ordered import top_k_per_group
+from eventroute.schemas import CELL_TABLE_SCHEMA
 
 CELL = ["row_key", "family", "qualifier"]
 CELL_TABLE_COLUMNS = ["row_key", "family", "qualifier", "value", "version", "seq", "writer"]
@@ -102,24 +105,21 @@ def records_as_cells(
     )
 
 
-def write_cells(cells: DataFrame, path: str) -> None:
-    """Add cell writes to the table at ``path``, replacing only this writer's version.
+def replace_cells(cells: DataFrame, path: str, writer: str, version: int) -> None:
+    """Write one batch of cells, the ``version`` of ``writer``, in place of an earlier run of it.
 
-    The table is partitioned by ``writer`` and ``version``; with dynamic
-    partition overwrite a batch replayed after a failure replaces its own
-    earlier attempt and never touches other writers' data.
+    The table has a folder for every writer and version.  It is replaced as a whole, so a batch that
+    runs again leaves none of its first cells, also when it has none to write this time.  Other
+    writers' cells are never touched.
     """
-    (
-        cells.select(*CELL_TABLE_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("writer", "version")
-        .parquet(path)
-    )
+    folder = f"{path}/writer={quote(writer, safe='')}/version={version}"
+    cells.select(*(c for c in CELL_TABLE_COLUMNS if c not in ("writer", "version"))).write.mode("overwrite").parquet(folder)
+
+
+def create_cells(spark: SparkSession, path: str) -> None:
+    """Make an empty cell table, so that it can be read before anything is written to it."""
+    spark.createDataFrame([], CELL_TABLE_SCHEMA).write.mode("append").partitionBy("writer", "version").parquet(path)
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(
-        "row_key string, family string, qualifier string, value string, seq bigint, "
-        "writer string, version bigint"
-    ).parquet(path).select(*CELL_TABLE_COLUMNS)
+    return spark.read.schema(CELL_TABLE_SCHEMA).parquet(path).select(*CELL_TABLE_COLUMNS)

@@ -154,13 +154,15 @@ def hourly_volume_outliers(
 ) -> DataFrame:
     """Hours whose accepted-delivery count for a table lies far from its median hour.
 
+    ``first_hour`` is in UTC, whatever the session's time zone.
+
     Per table the hourly counts over the period (zero for silent hours) give a
     median m and a median absolute deviation d; hours with |count - m| > 5d
     (d > 0) are reported with score (count - m) / d.  Each table's hour grid is
     generated from its own row (``hours`` rows per table), and the medians are
     exact percentiles over that bounded grid.
     """
-    start = F.lit(first_hour).cast("timestamp")
+    start = F.lit(first_hour + "Z").cast("timestamp")
     end = start + F.make_dt_interval(F.lit(0), F.lit(hours))
     rows = accepted(routed_deliveries(spark, base)).select(
         "table", utc_hour_start("timestamp").alias("hour")

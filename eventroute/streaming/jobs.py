@@ -13,16 +13,17 @@ on local disk with incremental checkpoints instead of executor memory.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventroute.functions.dates import with_lenient_time
+from eventroute.functions.dates import utc_date, with_lenient_time
 from eventroute.operators import cells as C
 from eventroute.operators import envelope as E
-from eventroute.operators.mapping import current_mapping
+from eventroute.operators.mapping import current_mapping, put_entries, store_mapping
+from eventroute.operators.schema import place_types, table_types
 from eventroute.operators.spread import spread
 from eventroute.session import fresh_dir, prepare_session
 from eventroute.sinks import warehouse as W
@@ -103,7 +104,10 @@ def route_batch(
     if batch.isEmpty():
         return 0
     prepare_session(batch.sparkSession)
-    routed = E.transform_envelopes(spread(batch), current_mapping(mapping_cells_loader())).persist()
+    routed = E.transform_envelopes(spread(batch), current_mapping(mapping_cells_loader()))
+    # Only what the sinks write is kept between their passes, the body of accepted records not even then.
+    body = F.when(F.col("error_reason").isNotNull(), F.col("value")).alias("value")
+    routed = routed.select(*W.ROW_COLUMNS, "error_reason", body).persist()
     try:
         if warehouse is not None:
             W.overwrite_batch(routed, warehouse, batch_id, writer)
@@ -111,7 +115,7 @@ def route_batch(
             W.overwrite_rejects(routed, rejects, batch_id, writer)
         if cells is not None:
             ok = routed.filter(F.col("error_reason").isNull())
-            C.write_cells(C.records_as_cells(ok, "record", F.lit(batch_id), writer), cells)
+            C.replace_cells(C.records_as_cells(ok, "record", F.lit(batch_id), writer), cells, writer, batch_id)
         return routed.count()
     finally:
         routed.unpersist()
@@ -182,6 +186,103 @@ def micro_batch_cut(spark: SparkSession, base: str, seconds: int = 1) -> DataFra
     return spark.read.parquet(root + "/batches").select("batch_id", "records")
 
 
+# The destination mapping changes at this moment, by these entries.
+EDIT_AT = "2024-03-16 00:00:00"
+EDIT_ENTRIES = [("authd", "security"), ("vpn", "security"), ("syslog", "network")]
+
+
+def stream_route_ingest_mapping_edit(
+    spark: SparkSession, base: str, edit_at: str = EDIT_AT, entries: list[tuple[str, str]] | None = None
+) -> DataFrame:
+    """Route a running stream while its mapping is edited; returns the warehouse read back.
+
+    Records with a timestamp before ``edit_at`` (UTC) reach the topic table first.  Once they are
+    routed, ``entries`` are put into the mapping and the other records follow.  The query is not
+    restarted: it reads the mapping anew for each micro-batch.
+    """
+    root = fresh_dir(spark, "mapping-edit")
+    mapping, topic = root + "/mapping", root + "/topic"
+    store_mapping(T.mapping_cells(spark, base), mapping)
+    W.create_warehouse(spark, root + "/warehouse")
+    messages = T.topic_messages(spark, base)
+    early = F.col("timestamp") < F.lit(edit_at + "Z").cast("timestamp")
+    messages.filter(early).write.parquet(topic)
+    stream = spark.readStream.schema(T.TOPIC_SCHEMA).parquet(topic)
+    query = route_stream(stream, lambda: spark.read.parquet(mapping), root, "stream:mapping-edit", {"processingTime": "0 seconds"})
+    try:
+        query.processAllAvailable()
+        put_entries(spark, mapping, EDIT_ENTRIES if entries is None else entries)
+        messages.filter(~early).write.mode("append").parquet(topic)
+    finally:
+        run_until_drained(query)
+    return W.read_warehouse(spark, root + "/warehouse").select(*POSITION, "table", "date", "record")
+
+
+PREVIEW_ROWS = 20
+
+
+def record_batch_types(batch: DataFrame, batch_id: int, mapping: DataFrame, places: str) -> None:
+    """Print schema and first records of a micro-batch and store the JSON types met in it.
+
+    ``places`` holds a folder for each batch with (batch_day, table, path, type, records).  It is the
+    stream's memory of all types so far: it outlives a stop, and a batch that runs again replaces
+    its own part.
+    """
+    prepare_session(batch.sparkSession)
+    routed = E.transform_envelopes(spread(batch), mapping).filter(F.col("error_reason").isNull())
+    routed = routed.select(*POSITION, "table", "date", "record", "doc", utc_date("timestamp").alias("batch_day"))
+    place_types(routed, ["batch_day", "table"]).coalesce(1).write.mode("overwrite").parquet(f"{places}/batch={batch_id}")
+    found = batch.sparkSession.read.parquet(f"{places}/batch={batch_id}").collect()
+    for table, kind in table_types(found).items():
+        print(f"batch {batch_id}, table {table}\n{kind.treeString()}")
+    if found:
+        routed.select(*POSITION, "table", "date", "record").show(PREVIEW_ROWS)
+
+
+def schema_growth(places: Iterable[Row]) -> list[tuple]:
+    """(batch_day, table, field, batch_type, merged_type, records) from the types stored for each batch."""
+    by_day: dict[object, list[Row]] = {}
+    for row in places:
+        by_day.setdefault(row["batch_day"], []).append(row)
+    growth, met = [], []
+    for day in sorted(by_day):
+        met += by_day[day]
+        merged = table_types(met)
+        records: dict[tuple[str, str], int] = {}
+        for row in by_day[day]:
+            if len(row["path"]) == 1:
+                key = row["table"], row["path"][0][1:]
+                records[key] = records.get(key, 0) + row["records"]
+        for table, kind in table_types(by_day[day]).items():
+            known = {field.name: field.dataType.simpleString() for field in merged[table]}
+            growth += [(day, table, field.name, field.dataType.simpleString(), known[field.name], records[table, field.name]) for field in kind]
+    return growth
+
+
+def stream_schema_evolution(spark: SparkSession, base: str) -> DataFrame:
+    """Schema of every destination's records in each day's micro-batch, and how the merged one grows.
+
+    The topic is stored by UTC day and streamed one day at a time, the earliest first.  The stream
+    stops after each day and resumes from its checkpoint.
+    """
+    root = fresh_dir(spark, "schema-evolution")
+    messages = T.topic_messages(spark, base).withColumn("day", utc_date("timestamp"))
+    messages.hint("rebalance", "day").write.partitionBy("day").parquet(root + "/days")
+    days = messages.select(F.col("day").cast("string")).distinct().orderBy("day").collect()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        record_batch_types(batch, batch_id, current_mapping(T.mapping_cells(spark, base)), root + "/places")
+
+    for (day,) in days:
+        # A pattern, as the checkpoint would hold the stream to one folder otherwise.
+        stream = spark.readStream.schema(T.TOPIC_SCHEMA).parquet(f"{root}/days/*={day}")
+        run_until_drained(_start(stream, root + "/checkpoint", write))
+    stored = spark.read.parquet(root + "/places").collect() if days else []
+    return spark.createDataFrame(
+        schema_growth(stored), "batch_day date, table string, field string, batch_type string, merged_type string, records long"
+    )
+
+
 WINDOW = "5 minutes"
 
 
@@ -236,6 +337,7 @@ def stream_dedup_records(spark: SparkSession, base: str) -> DataFrame:
 def stream_cells_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Write each batch's accepted records as random-key cells versioned by batch; read current cells."""
     root = fresh_dir(spark, "stream-cells")
+    C.create_cells(spark, root + "/cells")
     stream = T.topic_stream(spark, base)
 
     def write(batch: DataFrame, batch_id: int) -> None:

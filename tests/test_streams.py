@@ -12,7 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from eventroute.functions.dates import utc_date
+from eventroute.operators.schema import infer_table_schemas
 from eventroute.plans import topic_jobs
+from eventroute.plans.common import accepted, routed_deliveries
 from eventroute.session import fresh_dir
 from eventroute.sinks import warehouse as W
 from eventroute.streaming import jobs as S
@@ -180,3 +183,70 @@ def test_mapping_edit_applies_from_next_batch(spark, staged):
         else:
             assert r["table"] == old_mapping[dt_text]
     assert moved > 0
+
+
+def test_edit_of_a_running_stream(spark, odd):
+    """Records from the edit on follow the new mapping, earlier ones keep theirs."""
+    import datetime as dt
+
+    edit = dt.datetime(2024, 3, 16, tzinfo=dt.timezone.utc)
+    mapping = R.current_mapping(pq.read_table(f"{odd}/mapping_cells.parquet").to_pylist())
+    edited = mapping | dict(S.EDIT_ENTRIES)
+    want = collections.Counter()
+    for r in pq.read_table(f"{odd}/topic_messages.parquet").to_pylist():
+        stamp = r["timestamp"] if r["timestamp"].tzinfo else r["timestamp"].replace(tzinfo=dt.timezone.utc)
+        e = R.route(r["value"], mapping if stamp < edit else edited)
+        if e["error_reason"] is None:
+            want[r["topic"], r["partition"], r["offset"], e["table"], e["date"]] += 1
+    got = S.stream_route_ingest_mapping_edit(spark, odd).drop("record").collect()
+    assert collections.Counter(map(tuple, got)) == want
+    assert any(key[3] == "security" for key in want)
+
+
+def test_a_batch_that_runs_again_leaves_nothing_of_its_first_run(spark, odd):
+    root = fresh_dir(spark, "again")
+    batch = S.T.topic_messages(spark, odd)
+    cells = S.T.mapping_cells(spark, odd)
+    sinks = [root + "/warehouse", root + "/rejects", root + "/cells"]
+    for mapping in (cells, cells.limit(0)):
+        S.route_batch(spark, batch, 3, lambda mapping=mapping: mapping, *sinks, "w:1")
+    assert W.read_warehouse(spark, sinks[0]).count() == 0 == S.C.read_cells(spark, sinks[2]).count()
+    assert spark.read.parquet(sinks[1]).count() == batch.count()
+    S.route_batch(spark, batch, 3, lambda: cells, *sinks, "w:1")
+    stored = S.C.read_cells(spark, sinks[2])
+    assert stored.count() == W.read_warehouse(spark, sinks[0]).count() > 0
+    assert {(r.writer, r.version) for r in stored.select("writer", "version").distinct().collect()} == {("w:1", 3)}
+
+
+def test_empty_topic_table_and_empty_batches(spark, odd):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    shutil.copyfile(f"{odd}/mapping_cells.parquet", f"{work}/mapping_cells.parquet")
+    S.T.topic_messages(spark, odd).limit(0).write.parquet(f"{work}/topic_messages.parquet")
+    assert S.stream_cells_upsert(spark, work).count() == 0
+    assert S.stream_schema_evolution(spark, work).count() == 0
+    root = fresh_dir(spark, "empty-batch")
+    nothing = S.T.topic_messages(spark, work)
+    assert S.route_batch(spark, nothing, 0, lambda: S.T.mapping_cells(spark, odd), root, root, root, "w") == 0
+    assert not os.path.exists(root)
+
+
+def test_micro_batches_hold_every_record(spark, staged):
+    folder, rows, _ = staged
+    cut = S.micro_batch_cut(spark, folder).collect()
+    assert sum(r["records"] for r in cut) == len(rows)
+    assert len({r["batch_id"] for r in cut}) == len(cut)
+
+
+def test_schema_growth_of_a_stream(spark, odd):
+    """Types of every day alone and of all days so far equal those inferred in one batch of these days."""
+    got = S.stream_schema_evolution(spark, odd).collect()
+    routed = accepted(routed_deliveries(spark, odd)).select("table", "doc", utc_date("timestamp").alias("day")).checkpoint()
+    days = sorted({r["batch_day"] for r in got})
+    assert len(days) > 20
+    for day in (days[0], days[9], days[-1]):
+        alone = {(r.table, r.field): (r.data_type, r.present) for r in infer_table_schemas(spark, routed.filter(F.col("day") == day)).collect()}
+        merged = {(r.table, r.field): r.data_type for r in infer_table_schemas(spark, routed.filter(F.col("day") <= day)).collect()}
+        mine = {(r["table"], r["field"]): r for r in got if r["batch_day"] == day}
+        assert {k: (r["batch_type"], r["records"]) for k, r in mine.items()} == alone
+        assert all(merged[k] == r["merged_type"] for k, r in mine.items())
+    assert any(r["batch_type"] != r["merged_type"] for r in got)
