@@ -123,3 +123,39 @@ def create_cells(spark: SparkSession, path: str) -> None:
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CELL_TABLE_SCHEMA).parquet(path).select(*CELL_TABLE_COLUMNS)
+
+
+def write_ranges(cells: DataFrame, path: str, files: int) -> None:
+    """Write a cell table as at most ``files`` files, each with a row-key range of its own.
+
+    Ranges are cut at sampled quantiles of the rows, so they hold about as many rows each, but a row
+    key is never split.  Within a file cells are sorted and a Bloom filter tells which keys it lacks.
+    ``path/cells`` has the cells and ``path/ranges`` a row per file (see ``file_ranges``).
+    """
+    sorted_cells = cells.repartitionByRange(files, "row_key").sortWithinPartitions(*CELL, F.col("version").desc(), F.col("seq").desc())
+    sorted_cells.write.option("parquet.bloom.filter.enabled#row_key", "true").parquet(path + "/cells")
+    spark = cells.sparkSession
+    file_ranges(spark.read.schema(cells.schema).parquet(path + "/cells")).coalesce(1).write.parquet(path + "/ranges")
+
+
+def file_ranges(cells: DataFrame) -> DataFrame:
+    """(file, first_key, last_key, row_keys, cells) of every file that ``cells`` is read from."""
+    keys = cells.groupBy(F.col("_metadata.file_path").alias("file"), "row_key").agg(F.count("*").alias("cells"))
+    return keys.groupBy("file").agg(
+        F.min("row_key").alias("first_key"), F.max("row_key").alias("last_key"),
+        F.count("*").alias("row_keys"), F.sum("cells").alias("cells"),
+    )
+
+
+def read_keys(spark: SparkSession, path: str, keys: list[str], n: int = 1) -> DataFrame:
+    """Up to ``n`` newest writes of each cell of a few row keys, from a table written by ``write_ranges``.
+
+    Only files whose range holds a wanted key are opened.
+    """
+    ranges = spark.read.parquet(path + "/ranges")
+    wanted = spark.createDataFrame([(key,) for key in set(keys)], "wanted string")
+    holding = ranges.join(F.broadcast(wanted), F.col("wanted").between(F.col("first_key"), F.col("last_key")), "left_semi")
+    files = [row.file for row in holding.select("file").collect()]
+    schema = spark.read.parquet(path + "/cells").schema
+    found = spark.read.schema(schema).parquet(*files) if files else spark.createDataFrame([], schema)
+    return newest_versions(found.filter(F.col("row_key").isin(list(set(keys)))), n)

@@ -20,7 +20,9 @@ the flattening are the expensive parts, so their outputs go through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventroute.functions import payload as P
@@ -75,19 +77,24 @@ def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     )
 
 
-def flatten_envelopes(parsed: DataFrame) -> DataFrame:
+def flatten_envelopes(parsed: DataFrame, optional: Collection[str] = ()) -> DataFrame:
     """Add ``flat`` (the envelope after both lifts), the pre-lookup reason and field texts.
 
+    A wrapper named in ``optional`` counts as an empty object when it is absent.
+
     ``flat`` is set only when both wrappers were present in turn.
     ``pre_reason`` is the first rejection reason that does not need the mapping.
     """
-    df = parsed.withColumn("_has_enriched", P.has_key("root", "enriched")).withColumn(
+    def present(doc: str, wrapper: str) -> Column:
+        return F.col(doc).isNotNull() if wrapper in optional else P.has_key(doc, wrapper)
+
+    df = parsed.withColumn("_has_enriched", present("root", "enriched")).withColumn(
         "_enriched", P.wrapper_object("root", "enriched")
     )
     df = df.withColumn(
         "_step1", F.when(F.col("_has_enriched"), P.lift_children("root", "enriched", "_enriched"))
     )
-    df = df.withColumn("_has_parsed", P.has_key("_step1", "parsed")).withColumn(
+    df = df.withColumn("_has_parsed", present("_step1", "parsed")).withColumn(
         "_parsed", P.wrapper_object("_step1", "parsed")
     )
     df = df.withColumn(
@@ -117,9 +124,12 @@ def route_envelopes(
     flattened: DataFrame,
     mapping: DataFrame,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """Look up destinations and finish classification.
 
+    With ``time`` in ``optional`` an envelope without a time is accepted and gets no date.
+
     ``mapping`` is ``(device_type, table)`` with one row per device type
     (``current_mapping``).  Adds ``error_reason``, ``table``, ``date``,
     ``doc`` (the routed envelope as a map) and ``record`` (``doc`` as JSON
@@ -134,8 +144,9 @@ def route_envelopes(
     reason = (
         F.when(F.col("pre_reason").isNotNull(), F.col("pre_reason"))
         .when(F.col("_mapped_table").isNull(), F.lit(UNMAPPED_DEVICE_TYPE))
-        .when(F.col("time_text").isNull(), F.lit(MISSING_TIME))
     )
+    if "time" not in optional:
+        reason = reason.when(F.col("time_text").isNull(), F.lit(MISSING_TIME))
     df = joined.withColumn("error_reason", reason)
     accepted = F.col("error_reason").isNull()
     df = df.withColumn("table", F.when(accepted, F.col("_mapped_table")))
@@ -156,9 +167,12 @@ def transform_envelopes(
     value_col: str = "value",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     on_error: str = "quarantine",
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """Parse, flatten and route every message; one output row per input row.
 
+    ``optional`` names parts that an envelope may lack: ``enriched``, ``parsed``, ``time``.
+
     ``on_error="quarantine"`` (default) labels bad messages with
     ``error_reason`` so callers can set them aside.  ``on_error="fail"`` makes
     the job fail on the first bad message it evaluates, naming its reason, for
@@ -167,7 +181,7 @@ def transform_envelopes(
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, not {on_error!r}")
     routed = route_envelopes(
-        flatten_envelopes(parse_messages(messages, value_col)), mapping, max_broadcast_rows
+        flatten_envelopes(parse_messages(messages, value_col), optional), mapping, max_broadcast_rows, optional
     )
     if on_error == "fail":
         reason = F.col("error_reason")

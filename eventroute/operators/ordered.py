@@ -101,7 +101,7 @@ def with_running_max(
     value: str,
     out: str,
 ) -> DataFrame:
-    """Add ``out``: the largest ``value`` over all rows up to this one in ``order``.
+    """Add ``out``: the largest ``value`` over all rows up to this one in ``order``, ties included.
 
     Same slicing as ``with_previous``: a running maximum per slice, combined
     with the maximum of every earlier slice taken from a per-slice summary.
@@ -112,7 +112,7 @@ def with_running_max(
     upto = (
         Window.partitionBy(*g, "_slice")
         .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     sliced = sliced.withColumn("_in_slice", F.max(value).over(upto))
     per_slice = sliced.groupBy(*g, "_slice").agg(F.max(value).alias("_slice_max"))

@@ -136,3 +136,21 @@ def text_load_existing_cells(spark: SparkSession, base: str) -> DataFrame:
     return C.current_cells(spark.table(name)).select(
         "row_key", "family", "qualifier", "value", (F.col("version") == version).alias("loaded")
     )
+
+
+RANGE_FILES, LOOKED_UP = 16, 10
+
+
+def cells_range_files(spark: SparkSession, base: str, n: int = RANGE_FILES) -> DataFrame:
+    """Rewrite the cell store into at most ``n`` files of separate row-key ranges, one row for each.
+
+    Prints the newest cells of ten row keys, found by opening only the files that can hold them.
+    """
+    path = fresh_dir(spark, "range-files")
+    cells = T.cell_store(spark, base)
+    if cells.isEmpty():
+        return spark.createDataFrame([], "first_key string, last_key string, row_keys long, cells long")
+    C.write_ranges(cells, path, n)
+    some = [row.row_key for row in random_writer_keys(spark).limit(LOOKED_UP).collect()]
+    C.read_keys(spark, path, some).select(*C.CELL, "version", "seq").show(LOOKED_UP)
+    return spark.read.parquet(path + "/ranges").select("first_key", "last_key", "row_keys", "cells")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from eventroute.functions import payload as P
 from eventroute.functions.dates import utc_hour_start, with_lenient_time
+from eventroute.operators.envelope import POSITION
+from eventroute.operators.ordered import with_running_max
 from eventroute.plans.common import accepted, routed_positions
 
 NUMBERS = ("integer", "fraction")
@@ -76,3 +78,29 @@ def metric_hourly_rollup(spark: SparkSession, base: str) -> DataFrame:
         F.avg("value").alias("mean_value"),
         F.max_by("value", "age").alias("last_value"),
     )
+
+
+# The series that tells a host's load, and the largest severity of a critical log record.
+LOAD_METRIC, MOST_CRITICAL = "cpu.load", 2
+
+
+def critical_log_load_context(spark: SparkSession, base: str) -> DataFrame:
+    """Every critical log record with its host's CPU load as last measured at or before it.
+
+    An as-of join without a join: log records and readings are put in one order by event time, and
+    the latest reading is carried along, hour by hour, so that one host can fill many tasks.  Of
+    readings at one moment the one with the larger topic, partition and offset counts.
+    """
+    severity, value = P.integer_field("flat", "severity"), _number(P.field("flat", "value"))
+    rows = with_lenient_time(accepted(routed_positions(spark, base)), "time_text", None, "event_time").select(
+        *POSITION, P.string_field("flat", "host").alias("host"), "event_time",
+        F.when(severity.between(0, MOST_CRITICAL), severity.cast("int")).alias("severity"),
+        F.when(P.string_field("flat", "metric") == LOAD_METRIC, value).alias("load"),
+    ).filter("host IS NOT NULL AND event_time IS NOT NULL AND (severity IS NOT NULL OR load IS NOT NULL)")
+    reading = F.when(F.col("load").isNotNull(), F.struct("event_time", *POSITION, "load"))
+    latest = with_running_max(
+        rows.withColumn("reading", reading), ["host"], "event_time", utc_hour_start("event_time"), "reading", "latest"
+    )
+    return latest.filter(F.col("severity").isNotNull()).select(
+        *POSITION, "host", "event_time", "severity", F.col("latest.event_time").alias("load_time"), "latest.load"
+    )

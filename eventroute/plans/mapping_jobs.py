@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from eventroute.functions.dates import with_lenient_time
 from eventroute.operators import envelope as E
 from eventroute.operators import mapping as M
 from eventroute.operators.joins import dimension_join
+from eventroute.operators.spread import spread
 from eventroute.plans.common import (
     accepted,
     flattened_positions,
@@ -19,6 +22,7 @@ from eventroute.plans.common import (
 )
 from eventroute.session import fresh_dir, prepare_session
 from eventroute.sinks import warehouse as W
+from eventroute.sinks.rewrite import Quarantine, move_remapped, open_warehouse
 from eventroute.sources import tables as T
 
 POSITION = ["topic", "partition", "offset"]
@@ -102,8 +106,11 @@ def mapping_reload(
     return M.current_mapping(spark.read.parquet(path)).select("device_type", "table")
 
 
-def _as_of_routes(spark: SparkSession, base: str) -> DataFrame:
-    """Records that pass every check before the lookup, routed by the mapping at their timestamp."""
+def _as_of_routes(spark: SparkSession, base: str, *more: str) -> DataFrame:
+    """Records that pass every check before the lookup, routed by the mapping at their timestamp.
+
+    ``more`` names further columns of the flattened records to keep.
+    """
     flat = flattened_positions(spark, base).filter(F.col("pre_reason").isNull())
     periods = M.mapping_periods(T.mapping_cells(spark, base)).select(
         F.col("device_type").alias("_dt"), "valid_from", "valid_to", F.col("table").alias("_t")
@@ -115,7 +122,7 @@ def _as_of_routes(spark: SparkSession, base: str) -> DataFrame:
     )
     joined = dimension_join(flat, periods, cond, "left")
     return with_lenient_time(joined, "time_text").select(
-        *POSITION, "device_type_text", F.col("_t").alias("table"), "date"
+        *POSITION, "device_type_text", F.col("_t").alias("table"), "date", *more
     )
 
 
@@ -202,21 +209,9 @@ def quarantine_reprocess(
     """
     prepare_session(spark)
     root = fresh_dir(spark, "quarantine-reprocess")
-    quarantine_path, warehouse_path = root + "/rejects", root + "/warehouse"
-    first = routed_deliveries(spark, base).filter(F.col("error_reason") == E.UNMAPPED_DEVICE_TYPE)
-    W.append_rejects(first, quarantine_path)
-
-    mapping_path = _mapping_table(spark, base, "quarantine-mapping")
-    M.put_entries(spark, mapping_path, REPROCESS_ENTRIES if entries is None else entries)
-    updated = M.current_mapping(spark.read.parquet(mapping_path))
-
-    held = spark.read.schema(W.REJECTS_SCHEMA).parquet(quarantine_path)
-    again = E.transform_envelopes(held.drop("error_reason"), updated).checkpoint()
-    W.append_routed(again, warehouse_path)
-    still = again.filter(F.col("error_reason").isNotNull())
-    still.select(*W.REJECTS_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy(
-        "error_reason"
-    ).parquet(quarantine_path)
+    quarantine = Quarantine(spark, root + "/rejects")
+    quarantine.write(routed_deliveries(spark, base).filter(F.col("error_reason") == E.UNMAPPED_DEVICE_TYPE))
+    again = quarantine.replay(root + "/warehouse", _reroute(spark, base, REPROCESS_ENTRIES if entries is None else entries))
     return again.select(
         *POSITION,
         "device_type_text",
@@ -224,3 +219,62 @@ def quarantine_reprocess(
         "table",
         "date",
     )
+
+
+def _reroute(
+    spark: SparkSession, base: str, entries: list[tuple[str, str]], optional: Collection[str] = ()
+) -> Callable[[DataFrame], DataFrame]:
+    """Routing by the current mapping after ``entries`` are put into a copy of it."""
+    mapping_path = _mapping_table(spark, base, "replay-mapping")
+    M.put_entries(spark, mapping_path, entries)
+    updated = M.current_mapping(spark.read.parquet(mapping_path))
+    return lambda held: E.transform_envelopes(spread(held), updated, optional=optional)
+
+
+# What an envelope may lack once replays are lenient.
+OPTIONAL_PARTS = ("enriched", "parsed", "time")
+
+
+def rejects_replay(spark: SparkSession, base: str, entries: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Route the whole quarantine again after a fix, whatever the reasons were.
+
+    The fix: new mapping entries, and envelopes may lack either wrapper and the time.  Routed
+    deliveries move to the warehouse, the others stay with their new reason.
+    """
+    prepare_session(spark)
+    root = fresh_dir(spark, "rejects-replay")
+    quarantine = Quarantine(spark, root + "/rejects")
+    routed = routed_deliveries(spark, base).select(*W.ROW_COLUMNS, "value", "error_reason").checkpoint()
+    W.overwrite_batch(routed, root + "/warehouse", 0, "backfill")
+    quarantine.write(routed.filter(F.col("error_reason").isNotNull()))
+    reroute = _reroute(spark, base, REPROCESS_ENTRIES if entries is None else entries, OPTIONAL_PARTS)
+    again = quarantine.replay(root + "/warehouse", reroute)
+    return again.select(
+        *POSITION, "old_reason", F.coalesce(F.col("error_reason"), F.lit("routed")).alias("outcome"), "table", "date"
+    )
+
+
+def warehouse_remap_migrate(spark: SparkSession, base: str) -> DataFrame:
+    """Move records stored under the mapping of their time to the tables of the current mapping.
+
+    One row per table and date with records before or after: how many there were, came in, went out
+    and are there now.
+    """
+    prepare_session(spark)
+    root = fresh_dir(spark, "remap-migrate")
+    name = "migrated_" + root.rsplit("-", 1)[-1]
+    record = P.to_json_text(P.with_routing("flat", "table", "date")).alias("record")
+    then = _as_of_routes(spark, base, "timestamp", "flat").filter(F.col("table").isNotNull())
+    rows = then.select(*POSITION, "timestamp", record, "table", "date")
+    W.arrange_files(rows, "balanced").write.partitionBy(*W.PARTITION_COLUMNS).parquet(root + "/warehouse")
+    open_warehouse(spark, name, root + "/warehouse")
+    moves = move_remapped(spark, name, mapping_now(spark, base), root + "/move-1")
+    none, gone = F.lit(0).cast("long"), F.col("table") != F.col("target")
+    left = moves.select("table", "date", F.col("records").alias("before"), none.alias("into"), F.when(gone, F.col("records")).otherwise(none).alias("out"), none.alias("after"))
+    came = moves.filter(gone).select(F.col("target").alias("table"), "date", none.alias("before"), F.col("records").alias("into"), none.alias("out"), none.alias("after"))
+    now = spark.table(name).groupBy("table", "date").agg(F.count("*").alias("after"))
+    stored = now.select("table", "date", none.alias("before"), none.alias("into"), none.alias("out"), "after")
+    return left.unionByName(came).unionByName(stored).groupBy("table", "date").agg(
+        F.sum("before").alias("records_before"), F.sum("into").alias("moved_in"),
+        F.sum("out").alias("moved_out"), F.sum("after").alias("records_after"),
+    )

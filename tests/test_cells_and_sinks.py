@@ -255,3 +255,23 @@ def test_rejected_lines_keep_their_byte_order_mark(spark, odd, tmp_path):
     folders = glob.glob(checkpoint_root(spark).removeprefix("file:") + "/eventroute/text-ingest-*/rejects")
     stored = spark.read.parquet(max(folders, key=os.path.getmtime))
     assert [r.value for r in stored.collect()] == ["\ufeffno json"]
+
+
+def test_range_files_split_no_key_and_open_few(spark, odd):
+    ranges = sorted(tuple(r) for r in cell_jobs.cells_range_files(spark, odd).collect())
+    cells = spark.read.parquet(f"{odd}/cell_store.parquet")
+    counts = {r.row_key.encode(): r["count"] for r in cells.groupBy("row_key").count().collect()}
+    assert 1 < len(ranges) <= 16
+    assert all(a[1].encode() < b[0].encode() for a, b in zip(ranges, ranges[1:], strict=False))
+    most = 2 * sum(counts.values()) / 16 + max(counts.values())
+    for first, last, row_keys, rows in ranges:
+        within = [n for key, n in counts.items() if first.encode() <= key <= last.encode()]
+        assert (row_keys, rows) == (len(within), sum(within)) and rows <= most
+    path = fresh_dir(spark, "ranges-test")
+    C.write_ranges(cells, path, 16)
+    keys = ["rowkey3", "rowkey31", "no such key"]
+    found = C.read_keys(spark, path, keys, 3)
+    assert len(found.inputFiles()) <= 2
+    wanted = C.get_versions(cells, spark.createDataFrame([(k,) for k in keys], "row_key string"), 3)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, wanted.select(*found.columns).collect())) != []
+    assert C.read_keys(spark, path, ["~"]).count() == 0
