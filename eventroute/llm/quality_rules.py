@@ -2,11 +2,14 @@
 
 Each text gives two histograms: its characters by class (vowel and consonant letters, capitals,
 digits, spaces, punctuation, symbols, letters beyond ASCII) and its words by common word (with one
-bin for all other words).  The references are the mean histograms of the texts of each language,
-over the whole table.  Every distinct text counts once and only if it passes the base rules, so a
-text does not become the norm by being copied.  A text is rejected when its Jensen-Shannon distance to the nearest
-reference is too large in either histogram.  Short texts say little about a distribution, so each
-histogram has a length under which it decides nothing.
+bin for all other words).  The references are the median histograms of the texts of each language,
+over the whole table: as long as most texts of a language are sound, the others don't move the
+norm, however odd they are.  Every distinct text counts once and only if it passes the base rules,
+so a text does not become the norm by being copied.  Languages with few texts share one reference.
+
+A text is rejected when its Jensen-Shannon distance to the nearest reference is too large in either
+histogram.  Short texts say little about a distribution, so each histogram has a length under which
+it decides nothing.
 
 Before that come the base rules: at least 50 words, and no more than half of them in repeated
 three-word runs.
@@ -22,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventroute.llm.texts import per_text, read_texts
+from eventroute.llm.texts import per_text, read_texts, store
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -44,10 +47,14 @@ CHARACTER_CLASSES = {
     "beyond_ascii": bytes(range(0xC0, 0x100)),
 }
 # Distances above which a text is rejected, and the least text that each histogram needs.
-MOST_CLASS_DISTANCE = 0.2
+MOST_CLASS_DISTANCE = 0.21
 MOST_WORD_DISTANCE = 0.4
 LEAST_CLASS_CHARS = 200
 LEAST_COMMON_WORDS = 100
+# A language needs so many distinct texts, and so large a share of all, for a reference of its own.
+LEAST_TEXTS = 20
+LEAST_SHARE = 0.001
+MEDIAN_ACCURACY = 1000
 
 SPACES = b" \t\n\r\x0b\x0c"
 SYMBOLS = b"#*$%&|<>"
@@ -113,10 +120,12 @@ def fails_base_rules(found: dict[str, int]) -> bool:
 
 
 def language_references(docs: DataFrame) -> np.ndarray:
-    """Mean histograms of each language, one row each, over its distinct texts that pass the base rules.
+    """Median histograms of each language, one row each, over its distinct texts that pass the base rules.
 
-    Documents without a language count as one more language.  Only the references come to the
-    driver, one for each value of the column of languages.
+    Documents without a language count as one more language.  Languages with too few texts (see
+    ``LEAST_TEXTS`` and ``LEAST_SHARE``) are put together, with the medians of their medians; their
+    reference counts if it stands for enough texts or is the only one.  So the driver gets a bounded
+    number of rows, and a few odd texts with a language of their own set no norm.
     """
 
     def make() -> Callable[[str], list[float] | None]:
@@ -130,15 +139,26 @@ def language_references(docs: DataFrame) -> np.ndarray:
 
     shares = per_text(make, "array<double>", pa.list_(pa.float64()))
     width = len(CHARACTER_CLASSES) + len(_LISTED) + 1
-    means = (
-        docs.select(F.col("lang").alias("language"), F.md5("text").alias("print"), shares(F.col("text")).alias("shares"))
-        .filter(F.col("shares").isNotNull())
-        .distinct()
-        .groupBy("language")
-        .agg(*(F.avg(F.col("shares")[k]).alias(f"s{k}") for k in range(width)))
-        .orderBy("language")
+    names = [f"s{k}" for k in range(width)]
+    texts = docs.select(F.col("lang").alias("language"), F.md5("text").alias("print"), shares(F.col("text")).alias("shares"))
+    texts = texts.filter(F.col("shares").isNotNull()).distinct()
+    medians = store(
+        texts.groupBy("language").agg(
+            F.count("*").alias("texts"), *(F.percentile_approx(F.col("shares")[k], 0.5, MEDIAN_ACCURACY).alias(name) for k, name in enumerate(names))
+        ),
+        "language-medians",
     )
-    return np.array([row[1:] for row in means.collect()], dtype=float).reshape(-1, width)
+    least = max(LEAST_TEXTS, LEAST_SHARE * (medians.agg(F.sum("texts")).first()[0] or 0))
+    own = medians.filter(F.col("texts") >= least).orderBy("language").collect()
+    others = medians.filter(F.col("texts") < least).agg(
+        F.sum("texts").alias("texts"), *(F.percentile_approx(name, 0.5, MEDIAN_ACCURACY).alias(name) for name in names)
+    ).first()
+    if others.texts and (others.texts >= least or not own):
+        own.append(others)
+    rows = np.array([[row[name] for name in names] for row in own], dtype=float).reshape(-1, width)
+    # Medians of shares do not add up to one by themselves.
+    parts = np.split(rows, [len(CHARACTER_CLASSES)], axis=1)
+    return np.concatenate([part / np.maximum(part.sum(axis=1, keepdims=True), 1e-300) for part in parts], axis=1)
 
 
 def quality_report(text: Column, references: np.ndarray) -> Column:
