@@ -63,12 +63,16 @@ def read_expression(text: str) -> tuple[set[str], float] | None:
     """
     output: list[str] = []
     waiting: list[str] = []
-    at, after_term, complete = 0, False, None
+    at, after_term, deep = 0, False, 0
+    # The last place where the expression was complete: terms put out and operators waiting.
+    complete: tuple[int, list[str]] | None = None
     while found := _TERM.match(text, at):
         term = found[1].lower()
         if term == "(" and not after_term:
             waiting.append(term)
-        elif term == ")" and after_term and "(" in waiting:
+            deep += 1
+        elif term == ")" and after_term and deep:
+            deep -= 1
             while (top := waiting.pop()) != "(":
                 output.append(top)
         elif term in _BINDS and after_term:
@@ -82,12 +86,13 @@ def read_expression(text: str) -> tuple[set[str], float] | None:
         else:
             break
         at = found.end()
-        if after_term and "(" not in waiting:
-            complete = output + waiting[::-1]
+        if after_term and not deep:
+            # Outside parentheses at most one operator of each kind waits.
+            complete = len(output), waiting[::-1]
     if complete is None:
         return None
     values: list[tuple[set[str], float]] = []
-    for term in complete:
+    for term in output[: complete[0]] + complete[1]:
         if term not in _BINDS:
             values.append(({term}, freedom(term)))
             continue
@@ -110,14 +115,21 @@ def license_scanner() -> Callable[[str], dict]:
         words = text.encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split(b" ")
         words = [word for word in words if word]
         line = b" ".join([b"", *words, b""]).decode("utf-8", "surrogatepass")
-        places: list[int] = []
+        n_base, first, last = 0, None, None
+        counted_to = words_before = 0
         base: set[str] = set()
         labels: set[str] = set()
         values: list[float] = []
         tagged = False
         for end, phrase in automaton.iter(line):
             if phrase in BASE_PHRASES:
-                places.append(line.count(" ", 0, end - len(phrase) - 1))
+                # Matches come in the order of their ends, so spaces are counted on from the last one.
+                words_before += line.count(" ", counted_to, end)
+                counted_to = end
+                start = words_before - phrase.count(" ") - 1
+                n_base += 1
+                first = start if first is None else min(first, start)
+                last = start if last is None else max(last, start)
                 base.add(BASE_PHRASES[phrase])
             if phrase in NOTICE_PHRASES:
                 labels.add(NOTICE_PHRASES[phrase])
@@ -129,9 +141,9 @@ def license_scanner() -> Callable[[str], dict]:
                 values.append(read[1])
         return {
             "n_words": len(words),
-            "n_base": len(places),
-            "first_word": min(places, default=None),
-            "last_word": max(places, default=None),
+            "n_base": n_base,
+            "first_word": first,
+            "last_word": last,
             "base_labels": ",".join(sorted(base)),
             "labels": ",".join(sorted(base | labels)),
             "score": min(values, default=NOTHING_FOUND),
@@ -155,6 +167,9 @@ def license_report(text: Column) -> Column:
 
 
 def scan_documents(spark: SparkSession, base: str) -> DataFrame:
-    """The licence report of every document."""
+    """The licence report of every document, as ``license_report`` gives it.
+
+    Repeated rows are reported each on their own; an empty table gives no rows.
+    """
     docs = read_texts(spark, base, "documents", "doc_id", "text")
     return docs.select("doc_id", license_report(F.col("text")).alias("report")).select("doc_id", "report.*")
