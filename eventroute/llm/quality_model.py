@@ -2,8 +2,8 @@
 
 Every word has a fixed random index vector with a few ones and minus ones.  A word's own vector is
 the sum of the index vectors of the words around it, over all documents, so words in like company
-get like vectors.  Words share a fixed number of rows by hash, which bounds the table however large
-the vocabulary is; long words are told apart by their endings only.
+get like vectors.  Whole words share a fixed number of rows by hash, which bounds the table however
+large the vocabulary is.
 
 A document is the mean, the spread and the mean step of its word vectors.  A two-layer network
 turns that into a score, and a temperature fitted on labels that the network has not seen makes the
@@ -25,14 +25,11 @@ from pyspark.sql import functions as F
 from eventroute.llm.texts import held_out, per_text, read_texts, sample_ids, short_batches, training_labels
 from eventroute.sources.tables import read_table
 
-ROWS = 8192
+ROWS = 16384
 WIDTH = 32
 ONES = 2
 REACH = 2
 SEED = 7
-# Longest word that has a row of its own; others share one with words of the same ending.
-WHOLE_WORD = 5
-ENDING = 3
 WORDS_AT_ONCE = 1 << 17
 
 # Labelled documents that the network learns from at most.
@@ -47,8 +44,7 @@ _TOKENS = re.compile(rb"[0-9A-Za-z\x80-\xff]+|[^0-9A-Za-z\x80-\xff\s]+")
 def word_rows(text: str) -> np.ndarray:
     """The table row of every word and every run of signs, in order."""
     tokens = _TOKENS.findall(text.encode("utf-8", "surrogatepass"))
-    keys = (crc32(t if len(t) <= WHOLE_WORD else b"-" + t[-ENDING:]) for t in tokens)
-    return np.fromiter(keys, dtype=np.int64, count=len(tokens)) % (ROWS - 1) + 1
+    return np.fromiter(map(crc32, tokens), dtype=np.int64, count=len(tokens)) % (ROWS - 1) + 1
 
 
 def index_vectors() -> tuple[np.ndarray, np.ndarray]:
