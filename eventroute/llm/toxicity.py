@@ -6,7 +6,8 @@ harmless is corrected by that share; the corrected part cannot be negative in tr
 falls below zero the step goes the other way, which keeps the model from fitting the few positives
 by heart (non-negative positive-unlabelled learning).
 
-Features are words and word beginnings, so that inflected and compound forms count too.  The ones
+Features are words and word beginnings, so that inflected and compound forms count too, and short
+runs of characters in scripts that put no spaces between words.  The ones
 kept are all those that, by the sample, make a text more likely toxic than not, and not by chance.
 Every distinct text counts once, so the words of a much copied one weigh no more than others.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,9 @@ MOST_UNLABELLED = 9000
 # A feature this surprising comes up by chance in fewer than one of 20,000.
 LEAST_SURPRISE = 10.0
 BEGINNINGS = (4, 5, 6)
+# Bytes from which on a word is kept as a digest.
+LONG_WORD = 20
+RUNS = (2, 3)
 TOXIC_FROM = 0.5
 
 STEPS = 600
@@ -40,11 +45,23 @@ _LETTERS = bytes(c if c >= 0x80 or chr(c).isalpha() else 0x20 for c in range(256
 
 
 def text_features(text: str) -> set[bytes]:
-    """Distinct words of the text in lower case, marked by a trailing dot, and their beginnings."""
+    """Distinct words of the text in lower case, marked by a trailing dot, and their beginnings.
+
+    Words too long to be kept stand as digests.  Those in scripts of three or more bytes a character
+    are whole phrases as a rule, so all their runs of two and three characters are features too.
+    """
     words = set(text.lower().encode("utf-8", "surrogatepass").translate(_LETTERS).split())
-    found = {word + b"." for word in words if len(word) < 20}
+    long = {word for word in words if len(word) >= LONG_WORD}
+    found = {word + b"." for word in words - long}
     for size in BEGINNINGS:
         found.update({word[:size] for word in words if len(word) >= size})
+    for word in long:
+        found.add(b"#" + blake2b(word, digest_size=8).digest())
+        letters = word.decode("utf-8", "surrogatepass") if not word.isascii() else ""
+        if 2 * len(letters) < len(word) and letters:
+            for size in RUNS:
+                runs = {letters[i : i + size] for i in range(len(letters) - size + 1)}
+                found.update(b"~" + run.encode("utf-8", "surrogatepass") for run in runs)
     return found
 
 
