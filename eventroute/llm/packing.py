@@ -34,8 +34,8 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Chunks of text, and parts of them, whose ids a Python worker remembers.
-REMEMBERED_CHUNKS = 500_000
-REMEMBERED_PARTS = 300_000
+REMEMBERED_CHUNKS = 250_000
+REMEMBERED_PARTS = 250_000
 # Pieces of one length are numbered in this many independent runs.
 RUNS = 64
 
