@@ -6,6 +6,9 @@ of positions where its pair was seen, and a bitmap of two levels says which buck
 the next rank is found with two find-first-set steps.  Positions whose pair has changed since are
 skipped when their turn comes.  The time grows with the length of the part and the logarithm of a
 bucket, so a part of a million letters is no trouble.
+
+Many short parts share one queue, with borders between them that no pair crosses: a rank is then
+found once for all parts that have it.
 """
 
 from __future__ import annotations
@@ -16,7 +19,6 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,9 @@ PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # The bitmap's words have 256 bits.
 WORD_SHIFT, WORD_MASK = 8, 255
 BITS = [1 << k for k in range(256)]
+BORDER = -1
+# Parts share a queue until they have so many bytes; longer queues no longer fit the processor's cache.
+BYTES_AT_ONCE = 16_000
 # Chunks between spaces, and parts, that a Python worker remembers.
 REMEMBERED_CHUNKS = 450_000
 REMEMBERED_PARTS = 50_000
@@ -51,70 +56,116 @@ def read_ranks(folder: str | None = None, name: str = RANK_FILE) -> str:
         return file.read()
 
 
-def merge_part(part: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one part.
-
-    The queue lives in local variables, as most parts are short and method calls would cost more
-    than the merges.
-    """
-    if part in ranks:
-        return [ranks[part]]
-    size, find = len(part), ranks.get
-    # The symbol at i covers part[i:after[i]]; before[i] is where the one to its left starts.
-    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-    # Rank of the pair that starts with the symbol at i, None if it has none; the end has no pair.
-    pairs = [find(part[i : i + 2]) for i in range(size)]
-    pairs[-1] = None
-    live = size - pairs.count(None)
-    buckets: dict[int, list[int]] = {}
-    words: dict[int, int] = {}
-    summary = 0
-    fresh = [i for i in range(size) if pairs[i] is not None]
-    while live:
-        for i in fresh:
-            rank = pairs[i]
-            if rank in buckets:
-                heappush(buckets[rank], i)
-            else:
-                buckets[rank] = [i]
-                word = rank >> WORD_SHIFT
-                words[word] = words.get(word, 0) | BITS[rank & WORD_MASK]
-                summary |= BITS[word]
-        word = (summary & -summary).bit_length() - 1
-        bits = words[word]
-        rank = (word << WORD_SHIFT) + (bits & -bits).bit_length() - 1
-        bucket = buckets[rank]
-        i = heappop(bucket)
-        if not bucket:
-            del buckets[rank]
+class RankQueue:
+    """Merges parts by the ranks of a vocabulary."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks = ranks
+        # A border is a symbol of its own, below all ranks.
+        self.byte_ranks = [ranks.get(bytes([byte]), BORDER) for byte in range(256)]
+        # Empty between calls.
+        self.buckets: list[list[int] | None] = [None] * (max(ranks.values(), default=0) + 1)
+        self.words = [0] * ((len(self.buckets) >> WORD_SHIFT) + 1)
+        self.pair_ranks = {(token[0], token[1]): rank for token, rank in ranks.items() if len(token) == 2}
+
+    def merge(self, parts: list[bytes]) -> list[bytes]:
+        """The ids of every part, as 32-bit integers."""
+        merged, group, size = [], [], 0
+        for part in parts:
+            group.append(part)
+            size += len(part)
+            if size >= BYTES_AT_ONCE:
+                merged += self._merge_group(group)
+                group, size = [], 0
+        return merged + self._merge_group(group)
+
+    def _merge_group(self, parts: list[bytes]) -> list[bytes]:
+        text = b"\0".join([b"", *parts, b""])
+        ids = self._merge_between(text, np.cumsum([0, *(len(part) + 1 for part in parts)]).tolist())
+        found = np.array(ids, dtype=np.int32)
+        ends, data = (4 * np.flatnonzero(found == BORDER)).tolist(), found.tobytes()
+        return [data[start + 4 : end] for start, end in zip(ends, ends[1:], strict=False)]
+
+    def _merge_between(self, text: bytes, borders: list[int]) -> list[int]:
+        """The ids of all parts between the borders, which come as ids too.
+
+        The queue lives in local variables, as method calls would cost more than the merges.
+        """
+        size, find = len(text), self.ranks.get
+        symbol = list(map(self.byte_ranks.__getitem__, text))
+        # The symbol at i covers text[i:after[i]]; before[i] is where the one to its left starts.
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        # Rank of the pair that starts with the symbol at i, None if it has none.
+        pairs = list(map(self.pair_ranks.get, zip(text, text[1:], strict=False)))
+        pairs.append(None)
+        for border in borders:
+            symbol[border] = BORDER
+            pairs[border] = pairs[border - 1] = None
+        buckets, words, summary = self.buckets, self.words, 0
+        for i, rank in enumerate(pairs):
+            if rank is not None:
+                if buckets[rank]:
+                    buckets[rank].append(i)
+                else:
+                    buckets[rank] = [i]
+                    words[rank >> WORD_SHIFT] |= BITS[rank & WORD_MASK]
+                    summary |= BITS[rank >> WORD_SHIFT]
+        while summary:
+            word = (summary & -summary).bit_length() - 1
+            bits = words[word]
+            rank = (word << WORD_SHIFT) + (bits & -bits).bit_length() - 1
             words[word] = bits = bits & (bits - 1)
             if not bits:
                 summary &= summary - 1
-        fresh = []
-        if pairs[i] != rank:
-            continue  # the pair has changed since it was put here
-        middle = after[i]
-        end = after[i] = after[middle]
-        live -= 1 if pairs[middle] is None else 2
-        pairs[middle] = pairs[i] = None
-        if end < size:
-            before[end] = i
-            if (found := find(part[i : after[end]])) is not None:
-                pairs[i] = found
-                live += 1
-                fresh.append(i)
-        left = before[i]
-        if left >= 0:
-            found = find(part[left:end])
-            live += (found is not None) - (pairs[left] is not None)
-            pairs[left] = found
-            if found is not None:
-                fresh.append(left)
-    ids, i = [], 0
-    while i < size:
-        ids.append(ranks[part[i : after[i]]])
-        i = after[i]
-    return ids
+            bucket, buckets[rank] = buckets[rank], None
+            if len(bucket) > 1:
+                bucket.sort()
+            least = rank
+            for place, i in enumerate(bucket):
+                if pairs[i] != rank:
+                    continue  # the pair has changed since it was put here
+                middle = after[i]
+                end = after[i] = after[middle]
+                before[end] = i
+                symbol[i] = rank
+                pairs[middle] = None
+                if symbol[end] != BORDER:
+                    pairs[i] = new = find(text[i : after[end]])
+                    if new is not None:
+                        if buckets[new]:
+                            buckets[new].append(i)
+                        else:
+                            buckets[new] = [i]
+                            words[new >> WORD_SHIFT] |= BITS[new & WORD_MASK]
+                            summary |= BITS[new >> WORD_SHIFT]
+                        if new < least:
+                            least = new
+                else:
+                    pairs[i] = None
+                left = before[i]
+                if symbol[left] != BORDER:
+                    pairs[left] = new = find(text[left:end])
+                    if new is not None:
+                        if buckets[new]:
+                            buckets[new].append(left)
+                        else:
+                            buckets[new] = [left]
+                            words[new >> WORD_SHIFT] |= BITS[new & WORD_MASK]
+                            summary |= BITS[new >> WORD_SHIFT]
+                        if new < least:
+                            least = new
+                if least < rank:
+                    # A lower rank has come up and goes first; the rest of this bucket waits.
+                    if rest := bucket[place + 1 :]:
+                        buckets[rank] = rest
+                        words[word] |= BITS[rank & WORD_MASK]
+                        summary |= BITS[word]
+                    break
+        ids, i = [], 0
+        while i < size:
+            ids.append(symbol[i])
+            i = after[i]
+        return ids
 
 
 class BytePairEncoder:
@@ -129,30 +180,41 @@ class BytePairEncoder:
         self.tokens = [b""] * (max(self.ranks.values(), default=-1) + 1)
         for token, rank in self.ranks.items():
             self.tokens[rank] = token
+        self.queue = RankQueue(self.ranks)
         self.split = regex.compile(pattern).findall
-        self.parts = Remembered(self._encode_part, REMEMBERED_PARTS)
-        self.chunks = Remembered(self._encode_chunk, REMEMBERED_CHUNKS)
+        self.parts = Remembered(lambda part: self._merge_new([part])[0], REMEMBERED_PARTS)
+        self.chunks = Remembered(lambda chunk: self.parts.joined(self._chunk_parts(chunk)), REMEMBERED_CHUNKS)
 
     def encode(self, text: str) -> bytes:
         """The ids of the text as 32-bit integers."""
-        if WIDE_SPACE.search(text):
-            return self._encode_parts(text)
-        first, *rest = text.split(" ")
-        return self._encode_parts(first) + self.chunks.joined(rest)
-
-    def _encode_chunk(self, chunk: str) -> bytes:
-        """The ids of a chunk and the space before it."""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text; what is new in any of them is merged together."""
+        begins, chunks = [], []
+        for text in texts:
+            first, *rest = [text] if WIDE_SPACE.search(text) else text.split(" ")
+            begins.append(self.split(first))
+            chunks.append(rest)
+        starts = self.parts.joined_all(begins, self._merge_new)
+        return [start + rest for start, rest in zip(starts, self.chunks.joined_all(chunks, self._encode_chunks), strict=True)]
+
+    def _chunk_parts(self, chunk: str) -> list[str]:
+        """The parts of a chunk and the space before it."""
         plain = PLAIN_CHUNK.fullmatch(chunk)
         if plain is None:
-            return self._encode_parts(" " + chunk)
+            return self.split(" " + chunk)
         letters, signs = plain.groups()
-        return self.chunks[letters] + self.parts[signs] if signs else self._encode_part(" " + letters)
+        return [" " + letters, signs] if signs else [" " + letters]
 
-    def _encode_parts(self, text: str) -> bytes:
-        return self.parts.joined(self.split(text))
+    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        return self.parts.joined_all(list(map(self._chunk_parts, chunks)), self._merge_new)
 
-    def _encode_part(self, part: str) -> bytes:
-        return array("i", merge_part(part.encode("utf-8", "surrogatepass"), self.ranks)).tobytes()
+    def _merge_new(self, parts: list[str]) -> list[bytes]:
+        """The ids of parts; one that is a token as a whole needs no merges."""
+        data = [part.encode("utf-8", "surrogatepass") for part in parts]
+        merged = iter(self.queue.merge([part for part in data if part not in self.ranks]))
+        return [array("i", [self.ranks[part]]).tobytes() if part in self.ranks else next(merged) for part in data]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -173,7 +235,7 @@ def encode_text(text: Column, rank_file: str) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(rank_file)
         for batch in batches:
-            ids = [encoder.encode(value.as_py() or "") for value in batch]
+            ids = encoder.encode_all([value.as_py() or "" for value in batch])
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))
 

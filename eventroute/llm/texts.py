@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -45,12 +45,30 @@ class Remembered(dict[str, bytes]):
         value = self.old.get(key)
         if value is None:
             value = self.compute(key)
+        self._keep(key, value)
+        return value
+
+    def _keep(self, key: str, value: bytes) -> None:
         if len(key) <= self.longest:
             if len(self) >= self.most:
                 self.old = dict(self)
                 self.clear()
             self[key] = value
-        return value
+
+    def joined_all(self, lists: list[list[str]], compute_all: Callable[[list[str]], Iterable[bytes]]) -> list[bytes]:
+        """``joined`` for each list of keys; what is missing in any of them is computed all at once."""
+        found = [list(map(self.get, keys)) for keys in lists]
+        gaps = [[i for i, value in enumerate(values) if value is None] for values in found]
+        missing = {keys[i] for keys, places in zip(lists, gaps, strict=True) for i in places}
+        known = {key: self.old[key] for key in missing & self.old.keys()}
+        new = list(missing - known.keys())
+        known.update(zip(new, compute_all(new), strict=True))
+        for key, value in known.items():
+            self._keep(key, value)
+        for keys, values, places in zip(lists, found, gaps, strict=True):
+            for i in places:
+                values[i] = known[keys[i]]
+        return list(map(b"".join, found))
 
     def joined(self, keys: list[str]) -> bytes:
         """The results for all keys, one after the other."""
