@@ -33,9 +33,8 @@ from eventroute.llm.texts import Remembered, per_text, read_texts, store
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Chunks of text, and parts of them, whose ids a Python worker remembers.
-REMEMBERED_CHUNKS = 250_000
-REMEMBERED_PARTS = 250_000
+# Chunks of text, and as many parts of them, whose ids a Python worker remembers.
+REMEMBERED = 250_000
 # Pieces of one length are numbered in this many independent runs.
 RUNS = 64
 
@@ -58,11 +57,11 @@ class ChunkEncoder:
     own ``encode``: normaliser, pre-tokeniser, then the model for each part.
     """
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, remembered: int = REMEMBERED) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
-        self.chunks = Remembered(self._encode_chunk, REMEMBERED_CHUNKS)
-        self.plain_parts = Remembered(self._encode_plain_part, REMEMBERED_PARTS)
+        self.chunks = Remembered(self._encode_chunk, remembered)
+        self.plain_parts = Remembered(self._encode_plain_part, remembered)
 
     def encode(self, text: str) -> bytes:
         """Ids of the text without special tokens, as little-endian unsigned 32-bit integers."""
@@ -83,20 +82,20 @@ class ChunkEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> ChunkEncoder:
+def _encoder(tokenizer_json: str, remembered: int) -> ChunkEncoder:
     """One encoder a Python worker, whose memory serves all of the worker's tasks."""
-    return ChunkEncoder(tokenizer_json)
+    return ChunkEncoder(tokenizer_json, remembered)
 
 
-def token_ids(text: Column, tokenizer_json: str, end_id: int = END_ID) -> Column:
+def token_ids(text: Column, tokenizer_json: str, end_id: int = END_ID, remembered: int = REMEMBERED) -> Column:
     """Ids of each text and then ``end_id``, as little-endian unsigned 32-bit integers.
 
     ``tokenizer_json`` is the content of a lower-casing tokenizer file of the kind that
-    ``ChunkEncoder`` takes.
+    ``ChunkEncoder`` takes.  ``remembered`` trades a worker's memory for speed.
     """
 
     def make() -> Callable[[str], bytes]:
-        encoder, end = _encoder(tokenizer_json), array("I", [end_id]).tobytes()
+        encoder, end = _encoder(tokenizer_json, remembered), array("I", [end_id]).tobytes()
         return lambda value: encoder.encode(value) + end
 
     return per_text(make, "binary", pa.binary())(text)
@@ -273,14 +272,16 @@ def read_tokenizer(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
         return file.read()
 
 
-def pack_texts(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_texts(
+    docs: DataFrame, tokenizer_json: str, capacity: int = SEQUENCE_TOKENS, remembered: int = REMEMBERED
+) -> DataFrame:
     """Tokenise and pack the ``text`` of every row of ``docs``.
 
     Returns one row a piece: doc_id, piece, start, length, ids_crc32, sequence_id and offset.
     A null text counts as empty and still takes its end id.  Rows with the same doc_id are packed
     each on its own.
     """
-    ids = docs.select("doc_id", token_ids(F.col("text"), tokenizer_json).alias("ids"))
+    ids = docs.select("doc_id", token_ids(F.col("text"), tokenizer_json, remembered=remembered).alias("ids"))
     pieces = cut_pieces(ids, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(store(pieces, "pieces"), capacity)
 
