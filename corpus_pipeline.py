@@ -38,8 +38,12 @@ def near_copies_stage(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
     return near_copies.drop_near_copies(docs)
 
 
+# Python workers still hold what earlier stages left, so packing remembers little.
+REMEMBERED_CHUNKS = 40_000
+
+
 def packing_stage(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    return packing.pack_texts(docs, packing.read_tokenizer())
+    return packing.pack_texts(docs, packing.read_tokenizer(), remembered=REMEMBERED_CHUNKS)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
