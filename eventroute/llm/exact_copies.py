@@ -19,9 +19,11 @@ from eventroute.llm.texts import ascii_lower, store
 from eventroute.operators.joins import dimension_join
 from eventroute.sources.tables import read_table
 
-# A text that makes up more than one row in this many is sorted in slices.
+# A text is sorted in slices if it makes up more than one row in HOT_SHARE or has more than
+# SLICE_ROWS copies; there are enough slices for about SLICE_ROWS copies in each.
 HOT_SHARE = 1000
-SLICES = 256
+SLICE_ROWS = 100_000
+LEAST_SLICES = 256
 EXTRACT_CHARS = 48
 
 
@@ -36,12 +38,12 @@ def _with_extracts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _hot_marks(keyed: DataFrame) -> list[int]:
-    """Marks with more than one row in ``HOT_SHARE``: at most that many, whatever the input."""
-    counts = keyed.groupBy("mark").count()
-    total = keyed.count()
-    hot = counts.filter((F.col("count") > 1) & (F.col("count") * HOT_SHARE > total)).select("mark")
-    return [row.mark for row in hot.collect()]
+def _hot_marks(keyed: DataFrame) -> DataFrame:
+    """(hot_mark, slices) of the marks whose copies are sorted in slices."""
+    copies = F.col("count")
+    counts = keyed.groupBy(F.col("mark").alias("hot_mark")).count()
+    hot = counts.filter((copies > 1) & ((copies * HOT_SHARE > keyed.count()) | (copies > SLICE_ROWS)))
+    return hot.select("hot_mark", F.greatest(F.lit(LEAST_SLICES), F.ceil(copies / SLICE_ROWS)).alias("slices"))
 
 
 def group_copies(docs: DataFrame) -> DataFrame:
@@ -53,9 +55,9 @@ def group_copies(docs: DataFrame) -> DataFrame:
     that id) and ``text_sha256`` of the lower-cased text.
     """
     keyed = _with_extracts(docs)
-    hot = F.col("mark").isin(_hot_marks(keyed))
-    piece = F.when(hot, F.pmod(F.xxhash64("row.doc_id"), F.lit(SLICES)).cast("int")).otherwise(-1)
-    placed = keyed.withColumn("piece", piece).repartitionByRange("head", "mark", "piece")
+    marked = dimension_join(keyed, store(_hot_marks(keyed), "frequent-texts"), F.col("mark") == F.col("hot_mark"))
+    piece = F.coalesce(F.pmod(F.xxhash64("row.doc_id"), F.col("slices")), F.lit(-1))
+    placed = marked.select("row", "head", "mark", piece.alias("piece")).repartitionByRange("head", "mark", "piece")
     texts = placed.withColumn("text", ascii_lower(F.coalesce(F.col("row.text"), F.lit(""))))
     same = Window.partitionBy("head", "mark", "piece", "text")
     found = texts.withColumn("doc_id", F.col("row.doc_id")).select(

@@ -4,18 +4,22 @@ Fingerprints are embedded by the number of set bits in each two-bit segment.  Th
 distance of two such count vectors is never more than the number of differing bits, so a range
 join on a grid over the counts finds every close pair:
 
-* The 32 segments are dealt to ``most // 2 + 1`` blocks.  Counts that differ by at most ``most``
-  in all differ by at most one in some block.
-* A block's counts name a grid cell.  Each fingerprint lies in one cell a block and looks into
-  that cell and the ones with one count higher by one.
+* The 32 segments are dealt to ``most + 4`` blocks.  Counts that differ by at most ``most`` in all
+  are equal in at least four of them.
+* Each choice of four blocks is a grid, and their counts name a cell in it.  A fingerprint lies in
+  one cell of every grid, and close ones meet in some cell.
 * Pairs that meet in a cell are held against the Manhattan distance, then against the bits.
 
+Four blocks hold half of all counts if ``most`` is 4, so distinct texts seldom meet by chance.
+
 Counts are kept as a thermometer code (0, 1, 2 as 00, 01, 11), in which one ``bit_count`` gives
 the Manhattan distance.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +30,7 @@ from eventroute.llm.texts import read_texts, store
 SHINGLE_WORDS = 4
 MOST_BITS = 4
 SEGMENTS = 32
+EQUAL_BLOCKS = 4
 LOW_BITS = 0x5555555555555555
 
 
@@ -42,54 +47,47 @@ def _signed(mask: int) -> int:
 
 
 def block_masks(most: int) -> list[int]:
-    """The bits of each block of segments, as signed 64-bit integers."""
-    blocks = most // 2 + 1
+    """The bits of each block of segments."""
+    blocks = most + EQUAL_BLOCKS
     edges = [SEGMENTS * k // blocks for k in range(blocks + 1)]
-    return [_signed(sum(3 << (2 * s) for s in range(a, b))) for a, b in zip(edges, edges[1:], strict=False)]
+    return [sum(3 << (2 * s) for s in range(a, b)) for a, b in zip(edges, edges[1:], strict=False)]
 
 
-def _cells(mask: int, block: int) -> Column:
-    """The cell of the fingerprint in a block, as an array of one struct."""
-    return F.array(F.struct(F.lit(block).alias("block"), F.col("counts").bitwiseAND(F.lit(mask)).alias("cell")))
+def _cell(counts: Column, grid: Column) -> Column:
+    """The fingerprint's cell in the grid of the blocks whose bits ``grid`` has."""
+    return F.xxhash64(grid, counts.bitwiseAND(grid))
 
 
-def _higher_cells(mask: int, block: int) -> Column:
-    """The cells with one count of the block higher by one."""
-    raised = []
-    for s in range(SEGMENTS):
-        low, high = _signed(1 << (2 * s)), _signed(2 << (2 * s))
-        if mask & low:
-            cell = F.col("counts").bitwiseAND(F.lit(mask))
-            step = F.when(F.col("counts").bitwiseAND(F.lit(low)) == 0, F.lit(low)).when(
-                F.col("counts").bitwiseAND(F.lit(high)) == 0, F.lit(high)
-            )
-            raised.append(F.when(step.isNotNull(), F.struct(F.lit(block).alias("block"), cell.bitwiseOR(step).alias("cell"))))
-    return F.array_compact(F.array(*raised))
+def _first_grid(difference: Column, masks: list[int]) -> Column:
+    """The grid of the first four blocks in which ``difference`` has no bit set; null if there are fewer."""
+    equal = sum((F.when(difference.bitwiseAND(F.lit(_signed(m))) == 0, 1 << b).otherwise(0) for b, m in enumerate(masks)), F.lit(0))
+    grids = []
+    for found in range(1 << len(masks)):
+        first = [m for b, m in enumerate(masks) if found >> b & 1][:EQUAL_BLOCKS]
+        grids.append(F.lit(_signed(sum(first)) if len(first) == EQUAL_BLOCKS else None).cast("long"))
+    return F.get(F.array(*grids), equal)
 
 
 def close_pairs(fingerprints: DataFrame, most: int = MOST_BITS) -> DataFrame:
-    """Pairs (one, other) of distinct fingerprints that differ in at most ``most`` bits.
+    """Pairs (one, other) of distinct fingerprints that differ in at most ``most`` bits, ``one`` being lower.
 
-    ``fingerprints`` has one column of distinct signed 64-bit integers.  A pair may come more
-    than once.  The join is an ordinary equality join on (block, cell), so Spark can split a
-    crowded cell among tasks.
+    ``fingerprints`` has one column of distinct signed 64-bit integers.  Each pair comes once,
+    from the first cell in which it meets.  The join is an ordinary equality join on the cell, so
+    Spark can split a crowded cell among tasks.
     """
-    nodes = fingerprints.toDF("print").withColumn("counts", segment_counts(F.col("print")))
     masks = block_masks(most)
-    own = nodes.select(
-        F.col("print").alias("other"), F.col("counts").alias("other_counts"),
-        F.inline(F.concat(*(_cells(m, b) for b, m in enumerate(masks)))),
-    )
-    looks = nodes.select(
-        F.col("print").alias("one"), F.col("counts").alias("one_counts"),
-        F.inline(F.concat(*(_cells(m, b) for b, m in enumerate(masks)), *(_higher_cells(m, b) for b, m in enumerate(masks)))),
-    )
+    grids = [F.lit(_signed(sum(chosen))).cast("long") for chosen in combinations(masks, EQUAL_BLOCKS)]
+    nodes = fingerprints.toDF("print").withColumn("counts", segment_counts(F.col("print")))
+    placed = nodes.select("print", F.explode(F.array(*(_cell(F.col("counts"), grid) for grid in grids))).alias("cell"))
+    one, other = F.col("one.print"), F.col("other.print")
+    difference = segment_counts(one).bitwiseXOR(segment_counts(other))
     near = (
-        (looks.block == own.block) & (looks.cell == own.cell) & (F.col("one") != F.col("other"))
-        & (F.bit_count(F.col("one_counts").bitwiseXOR(F.col("other_counts"))) <= most)
-        & (F.bit_count(F.col("one").bitwiseXOR(F.col("other"))) <= most)
+        (F.col("one.cell") == F.col("other.cell")) & (one < other)
+        & (F.bit_count(difference) <= most) & (F.bit_count(one.bitwiseXOR(other)) <= most)
+        & (F.col("one.cell") == _cell(segment_counts(one), _first_grid(difference, masks)))
     )
-    return looks.join(own, near).select("one", "other")
+    # Spark does not foresee how many cells a fingerprint lies in, and would broadcast them all.
+    return placed.alias("one").hint("merge").join(placed.alias("other"), near).select(one.alias("one"), other.alias("other"))
 
 
 def near_copy_groups(prints: DataFrame, most: int = MOST_BITS) -> DataFrame:
@@ -115,7 +113,9 @@ def label_near_copies(spark: SparkSession, base: str) -> DataFrame:
     docs = read_texts(spark, base, "documents", "doc_id", "text")
     prints = store(docs.select("doc_id", simhash_column(F.col("text"), SHINGLE_WORDS).alias("print")), "simhash")
     firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first")).join(near_copy_groups(prints), "print")
-    named = firsts.join(firsts.groupBy("component").agg(F.min("first").alias("component_id")), "component")
+    # Written first, so that Spark may split a large group among the tasks of the join.
+    names = store(firsts.groupBy("component").agg(F.min("first").alias("component_id")), "group-names")
+    named = firsts.join(names, "component")
     return prints.join(named.select("print", "component_id"), "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
@@ -124,12 +124,12 @@ def label_near_copies(spark: SparkSession, base: str) -> DataFrame:
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most: int = MOST_BITS) -> DataFrame:
     """``docs`` with one row of each near-copy group: the one with the smallest doc_id.
 
-    Among rows with that id the smallest text hash decides, and rows that agree in both stay
-    together.  Rows without an id come last.  All columns are kept, whatever their names.
+    Among rows with that id the smallest text hash decides, and of rows that agree in both any one
+    stays.  Rows without an id come last.  All columns are kept, whatever their names.
     """
     doc_id, text = F.col("row.doc_id"), F.col("row.text")
     key = F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64(text).alias("text_hash"))
     rows = docs.select(F.struct("*").alias("row")).withColumn("key", key)
     prints = store(rows.select("key", simhash_column(text, shingle_words).alias("print")), "simhash")
     stay = prints.join(near_copy_groups(prints, most), "print").groupBy("component").agg(F.min("key").alias("stays"))
-    return rows.join(stay, F.col("key") == F.col("stays"), "left_semi").select("row.*")
+    return rows.join(stay, F.col("key") == F.col("stays"), "left_semi").dropDuplicates(["key"]).select("row.*")
