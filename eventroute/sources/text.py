@@ -18,11 +18,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str, by: str = "path") -> None:
-    """Write ``value`` lines as text files, one folder per distinct ``by`` value, in line order."""
+    """Write ``value`` lines as text files, one folder per distinct ``by`` value, in line order.
+
+    Lines are dealt out by ranges of (``by``, line_no), so many tasks share a large file; the
+    files of a folder, taken by name, hold its lines in order.
+    """
     (
-        lines.repartition(by)
-        .sortWithinPartitions(by, "line_no")
-        .select(F.abs(F.xxhash64(by)).cast("string").alias("_file"), "value")
+        lines.withColumn("_file", F.abs(F.xxhash64(by)).cast("string"))
+        .repartitionByRange("_file", "line_no")
+        .sortWithinPartitions("_file", "line_no")
+        .select("_file", "value")
         .write.mode("overwrite")
         .partitionBy("_file")
         .option("lineSep", "\n")

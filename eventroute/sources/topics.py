@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from eventroute.operators.joins import dimension_join
 
+# Line numbers that one task puts in order when landing files are published.
+SLICE_LINES = 1_000_000
+
 
 def topic_pattern(prefix: str | Sequence[str]) -> str:
     """Regex selecting topics whose whole name is ``prefix`` followed by anything, any case.
@@ -112,23 +115,24 @@ def next_commits(processed: DataFrame, group_id: str) -> DataFrame:
     )
 
 
-def lines_as_records(lines: DataFrame, topic: str) -> DataFrame:
+def lines_as_records(lines: DataFrame, topic: str, slice_lines: int = SLICE_LINES) -> DataFrame:
     """Landing lines as records of one topic under the constant key ``key``.
 
     A constant key sends every record to one partition, so offsets are the
-    0-based position of the line in (path, line_no) order.  The position is
-    computed from per-file line counts prefix-summed over files (a small
-    one-row-per-file table, which adaptive execution broadcasts once its size
-    is known), so no single task ever orders all lines.
+    0-based position of the line in (path, line_no) order.  Lines are numbered
+    within slices of ``slice_lines`` line numbers, and the counts of the slices
+    (one row each) are summed up over slices and files, so no task ever orders
+    a whole large file.  Lines without a number come first in their file.
     """
-    per_file = lines.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    file_start = per_file.select(
-        "path", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_file_start")
+    sliced = lines.withColumn("_slice", F.coalesce(F.floor(F.col("line_no") / slice_lines), F.lit(-1)))
+    per_slice = sliced.groupBy("path", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("path", "_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_slice.select(
+        "path", "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_slice_start")
     )
-    within = Window.partitionBy("path").orderBy("line_no")
-    ranked = lines.withColumn("_i", F.row_number().over(within) - F.lit(1))
-    placed = ranked.join(file_start, "path", "left")
+    within = Window.partitionBy("path", "_slice").orderBy("line_no")
+    ranked = sliced.withColumn("_i", F.row_number().over(within) - F.lit(1))
+    placed = ranked.join(starts, ["path", "_slice"], "left")
     return placed.select(
         "path",
         "line_no",
@@ -136,7 +140,7 @@ def lines_as_records(lines: DataFrame, topic: str) -> DataFrame:
         F.encode(F.col("value"), "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
         F.lit(0).alias("partition"),
-        (F.col("_file_start") + F.col("_i")).cast("bigint").alias("offset"),
+        (F.col("_slice_start") + F.col("_i")).cast("bigint").alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(1).alias("timestampType"),
     )

@@ -15,6 +15,7 @@ from eventroute.operators import cells as C
 from eventroute.operators.merge import upsert_by_key
 from eventroute.plans import cell_jobs, mapping_jobs, topic_jobs, warehouse_jobs
 from eventroute.session import checkpoint_root, fresh_dir
+from eventroute.sources import text, topics
 from tests import plain_rules as R
 
 
@@ -214,6 +215,47 @@ def test_upsert_versions_record_the_writing_merge(spark):
     assert got == {1: ("x", 1), 2: ("y2", 2)}
 
 
+def test_upsert_leaves_files_of_other_buckets_alone(spark):
+    path = fresh_dir(spark, "upsert-runs") + "/t"
+    rows = "topic string, offset long, ts long"
+
+    def merge(batch):
+        upsert_by_key(spark, spark.createDataFrame(batch, rows), path, ["topic", "offset"], "ts", F.floor(F.col("offset") / 10))
+        return set(glob.glob(f"{path}/*/*.parquet"))
+
+    before = merge([("a", i, 1) for i in range(20)])
+    after = merge([("a", i, 2) for i in range(15, 25)])
+    assert {f for f in before if "_bucket=0" in f} == before & after != set()
+    got = {r["offset"]: r["ts"] for r in spark.read.parquet(path).collect()}
+    assert got == {i: 1 if i < 15 else 2 for i in range(25)}
+
+
+def test_landing_lines_are_numbered_in_slices(spark):
+    lines = [("b", i, f"b{i}") for i in range(1, 26)] + [("a", i, f"a{i}") for i in (3, 12, 40)] + [("a", None, "first")]
+    table = spark.createDataFrame(lines, "path string, line_no long, value string").repartition(5)
+    got = {r["offset"]: bytes(r["value"]).decode() for r in topics.lines_as_records(table, "t", slice_lines=10).collect()}
+    assert [got[i] for i in range(29)] == ["first", "a3", "a12", "a40", *(f"b{i}" for i in range(1, 26))]
+
+
+def test_written_lines_of_a_large_file_keep_their_order(spark):
+    path = fresh_dir(spark, "lines")
+    table = spark.range(20_000).select(
+        F.when(F.col("id") % 4 == 0, "small").otherwise("large").alias("path"), F.col("id").alias("line_no"), F.col("id").cast("string").alias("value")
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        text.write_lines(table.orderBy(F.rand(1)), path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    folders = {os.path.dirname(f) for f in glob.glob(f"{path}/*/*.txt")}
+    found = []
+    for folder in folders:
+        files = sorted(glob.glob(f"{folder}/*.txt"))
+        found.append([int(line) for f in files for line in open(f, encoding="utf-8")])
+    assert sorted(found) == [[i for i in range(20_000) if i % 4 == 0], [i for i in range(20_000) if i % 4]]
+    assert len(glob.glob(f"{path}/*/*.txt")) > 3
+
+
 def test_load_into_existing_cells(spark, small):
     lines = {r["value"] for r in pq.read_table(small + "/source_lines.parquet").to_pylist()}
     before = {tuple(r[:3]): r.value for r in cell_jobs.cells_current_state(spark, small).collect()}
