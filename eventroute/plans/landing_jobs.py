@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventroute.functions import payload as P
 from eventroute.operators import envelope as E
-from eventroute.operators.spread import spread
+from eventroute.operators.spread import spread_by_size
 from eventroute.session import fresh_dir, prepare_session
 from eventroute.sources import tables as T
 from eventroute.sources.text import read_lines, write_lines
@@ -42,9 +42,9 @@ def landing_file_validation(spark: SparkSession, base: str) -> DataFrame:
     written to a quarantine table with their path and line number.
     """
     prepare_session(spark)
-    flagged = classify_lines(spread(T.source_lines(spark, base))).persist()
+    flagged = classify_lines(spread_by_size(T.source_lines(spark, base))).persist()
     quarantine = fresh_dir(spark, "landing-quarantine")
-    flagged.filter("not_object").select("path", "line_no", "value").write.parquet(quarantine)
+    flagged.filter("not_object").select("path", "line_no", "value").hint("rebalance").write.parquet(quarantine)
 
     def count(flag: str) -> F.Column:
         return F.count_if(F.col(flag)).alias(flag)
