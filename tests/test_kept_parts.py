@@ -17,13 +17,19 @@ ROWS = 2_000
 
 @pytest.fixture
 def base(spark):
-    """Made-up envelopes as landing lines, with a mapping for their device type."""
+    """Made-up envelopes as landing lines and topic records, with a mapping for their device type."""
     root = fresh_dir(spark, "kept-parts")
     body = json.dumps({
         "device_type": "syslog", "time": "2024-03-01 00:00:00", "host": "h", "enriched": {"site": "s"}, "parsed": {"message": "m" * 400},
     })
     lines = spark.range(ROWS).select(F.lit("a.jsonl").alias("path"), F.col("id").alias("line_no"), F.lit(body).alias("value"))
     lines.write.parquet(root + "/source_lines.parquet")
+    records = spark.range(ROWS).select(
+        F.lit(None).cast("binary").alias("key"), F.lit(body).cast("binary").alias("value"), F.lit("logs").alias("topic"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.lit("2024-03-01 00:00:00").cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    records.write.parquet(root + "/topic_messages.parquet")
     spark.createDataFrame(
         [("syslog", "cf", "table", "network", 1, "Put")],
         "row_key string, family string, qualifier string, value string, version long, kind string",
@@ -50,3 +56,8 @@ def parts(spark, monkeypatch):
 def test_text_ingest_keeps_small_parts(spark, base, parts):
     assert warehouse_jobs.text_route_ingest(spark, base).filter("table = 'network'").count() == ROWS
     assert max(parts) <= 2 * spread.PART_BYTES
+
+
+def test_backfill_keeps_small_parts(spark, base, parts):
+    assert warehouse_jobs.batch_route_backfill(spark, base).filter("table = 'network'").count() == ROWS
+    assert max(parts) <= 2 * spread.PART_BYTES
