@@ -24,7 +24,7 @@ from eventroute.operators import cells as C
 from eventroute.operators import envelope as E
 from eventroute.operators.mapping import current_mapping, put_entries, store_mapping
 from eventroute.operators.schema import place_types, table_types
-from eventroute.operators.spread import spread
+from eventroute.operators.spread import spread, spread_by_size
 from eventroute.session import fresh_dir, prepare_session
 from eventroute.sinks import warehouse as W
 from eventroute.sources import tables as T
@@ -104,10 +104,8 @@ def route_batch(
     if batch.isEmpty():
         return 0
     prepare_session(batch.sparkSession)
-    routed = E.transform_envelopes(spread(batch), current_mapping(mapping_cells_loader()))
-    # Only what the sinks write is kept between their passes, the body of accepted records not even then.
-    body = F.when(F.col("error_reason").isNotNull(), F.col("value")).alias("value")
-    routed = routed.select(*W.ROW_COLUMNS, "error_reason", body).persist()
+    routed = E.transform_envelopes(spread_by_size(batch), current_mapping(mapping_cells_loader()))
+    routed = W.sink_columns(routed).persist()
     try:
         if warehouse is not None:
             W.overwrite_batch(routed, warehouse, batch_id, writer)

@@ -11,6 +11,7 @@ from eventroute.operators import spread
 from eventroute.plans import warehouse_jobs
 from eventroute.session import fresh_dir
 from eventroute.sinks import warehouse as W
+from eventroute.streaming import jobs as stream_jobs
 
 ROWS = 2_000
 
@@ -61,3 +62,8 @@ def test_text_ingest_keeps_small_parts(spark, base, parts):
 def test_backfill_keeps_small_parts(spark, base, parts):
     assert warehouse_jobs.batch_route_backfill(spark, base).filter("table = 'network'").count() == ROWS
     assert max(parts) <= 2 * spread.PART_BYTES
+
+
+def test_micro_batches_keep_small_parts(spark, base, parts):
+    assert sum(row["records"] for row in stream_jobs.micro_batch_cut(spark, base).collect()) == ROWS
+    assert max(parts) <= 2 * spread.PART_BYTES
