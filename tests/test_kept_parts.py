@@ -7,6 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from eventroute.operators import cells as C
 from eventroute.operators import spread
 from eventroute.plans import warehouse_jobs
 from eventroute.session import fresh_dir
@@ -43,14 +44,19 @@ def parts(spark, monkeypatch):
     """Sizes of the parts that records are written from, with room for a fifth of a core's share in each."""
     sizes = []
     monkeypatch.setattr(spread, "PART_BYTES", ROWS * 500 // (5 * spark.sparkContext.defaultParallelism))
-    arrange = W.arrange_files
 
-    def noted(rows, files="one"):
-        per_part = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("record")).alias("size"))
-        sizes.extend(row["size"] for row in per_part.collect())
-        return arrange(rows, files)
+    def note(module, name, text):
+        write = getattr(module, name)
 
-    monkeypatch.setattr(W, "arrange_files", noted)
+        def noted(rows, *rest):
+            per_part = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length(text)).alias("size"))
+            sizes.extend(row["size"] for row in per_part.collect())
+            return write(rows, *rest)
+
+        monkeypatch.setattr(module, name, noted)
+
+    note(W, "arrange_files", "record")
+    note(C, "replace_cells", "value")
     return sizes
 
 
@@ -67,3 +73,8 @@ def test_backfill_keeps_small_parts(spark, base, parts):
 def test_micro_batches_keep_small_parts(spark, base, parts):
     assert sum(row["records"] for row in stream_jobs.micro_batch_cut(spark, base).collect()) == ROWS
     assert max(parts) <= 2 * spread.PART_BYTES
+
+
+def test_streamed_cells_keep_small_parts(spark, base, parts):
+    assert stream_jobs.stream_cells_upsert(spark, base).count() == 100
+    assert max(parts) <= 2 * spread.PART_BYTES
