@@ -109,7 +109,7 @@ def erase_rows(spark: SparkSession, path: str, schema: StructType, partitions: l
         if tuple(row) not in left:
             folders = [f"{name}={NULL_FOLDER if value is None else folder_name(value)}" for name, value in row.asDict().items()]
             nothing.write.mode("overwrite").parquet("/".join([path, *folders]))
-    writer = rest.repartition(*partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = rest.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partitions).parquet(path)
 
 

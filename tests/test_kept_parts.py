@@ -11,6 +11,7 @@ from eventroute.operators import cells as C
 from eventroute.operators import spread
 from eventroute.plans import warehouse_jobs
 from eventroute.session import fresh_dir
+from eventroute.sinks import rewrite
 from eventroute.sinks import warehouse as W
 from eventroute.streaming import jobs as stream_jobs
 
@@ -78,3 +79,18 @@ def test_micro_batches_keep_small_parts(spark, base, parts):
 def test_streamed_cells_keep_small_parts(spark, base, parts):
     assert stream_jobs.stream_cells_upsert(spark, base).count() == 100
     assert max(parts) <= 2 * spread.PART_BYTES
+
+
+def test_erasing_shares_a_large_partition_out(spark):
+    """What is left of one partition is written by several tasks if it exceeds Spark's advisory size."""
+    path, setting = fresh_dir(spark, "erase-parts"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    rows = spark.range(0, ROWS, 1, 8).select(F.sha2(F.col("id").cast("string"), 512).alias("value"), F.lit("malformed_json").alias("error_reason"))
+    rows.write.partitionBy("error_reason").parquet(path + "/rejects")
+    spark.conf.set(setting, "16k")
+    try:
+        rewrite.erase_rows(spark, path + "/rejects", rows.schema, ["error_reason"], F.col("value") < "1", path + "/kept")
+    finally:
+        spark.conf.unset(setting)
+    left = spark.read.schema(rows.schema).parquet(path + "/rejects")
+    assert left.count() == rows.filter("value >= '1'").count() < ROWS
+    assert left.select(F.input_file_name()).distinct().count() > 1
