@@ -256,6 +256,15 @@ def test_written_lines_of_a_large_file_keep_their_order(spark):
     assert len(glob.glob(f"{path}/*/*.txt")) > 3
 
 
+def test_lines_keep_their_byte_order_marks(spark):
+    path, mark = fresh_dir(spark, "marks"), "\ufeff"
+    values = [mark + "first", mark + "second", "", None, mark + mark]
+    rows = [(name, i, value) for name in "ab" for i, value in enumerate(values)]
+    text.write_lines(spark.createDataFrame(rows, "path string, line_no long, value string"), path)
+    got = collections.Counter(r["value"] for r in text.read_lines(spark, path).collect())
+    assert got == collections.Counter(2 * [value or "" for value in values])
+
+
 def test_load_into_existing_cells(spark, small):
     lines = {r["value"] for r in pq.read_table(small + "/source_lines.parquet").to_pylist()}
     before = {tuple(r[:3]): r.value for r in cell_jobs.cells_current_state(spark, small).collect()}
