critical_log_load_context: route every record once

Symptom: JVM CPU time was twice what routing the records takes.
Evidence: Two stages of about 42 task seconds each parsed the same 706,991 records, one for the running latest reading and one for its summary by hour.
Fix: The few columns of critical logs and load readings are checkpointed, and both steps read those.
Effect: at 1 GB of input CPU 1262 -> 836 s, shuffle 1.24 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6192 -> 3406 s, shuffle 7.37 -> 7.37 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1283 -> 759 s, shuffle 1.24 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -90,6 +90,9 @@ def critical_log_load_context(spark: SparkSession, base: str) -> DataFrame:
     An as-of join without a join: log records and readings are put in one order by event time, and
     the latest reading is carried along, hour by hour, so that one host can fill many tasks.  Of
     readings at one moment the one with the larger topic, partition and offset counts.
+
+    The order is walked twice, by record and by hour, so the few columns that it needs are stored
+    first: routing is the costly part and runs once.
     """
     severity, value = P.integer_field("flat", "severity"), _number(P.field("flat", "value"))
     rows = with_lenient_time(accepted(routed_positions(spark, base)), "time_text", None, "event_time").select(
@@ -99,7 +102,7 @@ def critical_log_load_context(spark: SparkSession, base: str) -> DataFrame:
     ).filter("host IS NOT NULL AND event_time IS NOT NULL AND (severity IS NOT NULL OR load IS NOT NULL)")
     reading = F.when(F.col("load").isNotNull(), F.struct("event_time", *POSITION, "load"))
     latest = with_running_max(
-        rows.withColumn("reading", reading), ["host"], "event_time", utc_hour_start("event_time"), "reading", "latest"
+        rows.checkpoint().withColumn("reading", reading), ["host"], "event_time", utc_hour_start("event_time"), "reading", "latest"
     )
     return latest.filter(F.col("severity").isNotNull()).select(
         *POSITION, "host", "event_time", "severity", F.col("latest.event_time").alias("load_time"), "latest.load"

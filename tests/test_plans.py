@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from eventroute.plans import common
+from eventroute.plans import common, host_jobs
 from eventroute.plans import topic_jobs as TJ
 from eventroute.sinks import warehouse as W
 from eventroute.plans import warehouse_jobs as WJ
@@ -26,6 +26,11 @@ def test_one_parse_per_message(spark, small):
     assert plan.count("regexp_extract") <= 2
 
 
+def test_load_context_reads_routed_rows_from_storage(spark, small):
+    plan = _optimized(host_jobs.critical_log_load_context(spark, small))
+    assert "parseJson" not in plan and "parquet" not in plan
+
+
 def test_mapping_is_broadcast_after_size_check(spark, small):
     plan = _physical(common.routed_positions(spark, small).select("error_reason"))
     assert "BroadcastHashJoin" in plan
