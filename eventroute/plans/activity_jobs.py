host_sessions: join sessions from half-hour spans and route once

Symptom: The query wrote four times and read nine times its input in shuffles.
Evidence: Over 0.05 GB it wrote 219 MB and read 455 MB; three stages read the same 114 MB of deduplicated messages and parsed them again, and single records were shuffled between the steps that order them.
Fix: Records of one host within half an hour always share a session, so they are counted together right after routing. These spans are checkpointed, and sessions are joined from them in weekly slices.
Effect: at 1 GB of input CPU 1347 -> 676 s, shuffle 2.05 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6779 -> 2473 s, shuffle 11.23 -> 8.66 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1425 -> 610 s, shuffle 2.05 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -43,27 +43,26 @@ def host_daily_activity(spark: SparkSession, base: str) -> DataFrame:
 def host_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Each host's records split into sessions at gaps longer than thirty minutes.
 
-    Ordered per host in hour slices, so a host sending a third of all records
-    is spread over as many tasks as it has active hours; a session crossing
-    slice boundaries is stitched through a one-row-per-slice summary.
+    Records of one host within the same half hour always share a session, so they are counted
+    together first: a host has at most 48 such spans a day, however much it sends.  Spans are then
+    put in order, one week of a host at a time, and joined into sessions.  They are read more than
+    once for that and therefore stored, so that routing runs once.
     """
+    gap = SESSION_GAP_SECONDS * 1_000_000
     rows = _host(accepted(routed_positions(spark, base))).filter(F.col("host").isNotNull())
-    rows = rows.select("host", "timestamp", F.unix_micros("timestamp").alias("_us"))
-    hour = F.floor(F.col("_us") / F.lit(3_600_000_000))
-    prev = with_previous(rows, ["host"], "_us", hour, ["_us"])
-    starts = prev.withColumn(
-        "_start",
-        F.when(
-            F.col("previous__us").isNull()
-            | (F.col("_us") - F.col("previous__us") > SESSION_GAP_SECONDS * 1_000_000),
-            F.col("_us"),
-        ),
-    )
-    labelled = with_running_max(starts, ["host"], "_us", hour, "_start", "_session")
+    micros = F.unix_micros("timestamp")
+    spans = rows.groupBy("host", (micros - F.pmod(micros, F.lit(gap))).alias("span")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("records")
+    ).drop("span").checkpoint()
+    week = F.trunc(utc_date("first"), "week")
+    prev = with_previous(spans, ["host"], "first", week, ["last"])
+    pause = F.unix_micros("first") - F.unix_micros("previous_last")
+    starts = prev.withColumn("_start", F.when(pause.isNull() | (pause > gap), F.col("first"))).drop("previous_last")
+    labelled = with_running_max(starts, ["host"], "first", week, "_start", "_session")
     return labelled.groupBy("host", "_session").agg(
-        F.min("timestamp").alias("session_start"),
-        F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("records"),
+        F.min("first").alias("session_start"),
+        F.max("last").alias("session_end"),
+        F.sum("records").alias("records"),
     ).drop("_session")
 
 

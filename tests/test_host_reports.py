@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
+import json
 
 import pytest
 
-from eventroute.plans import host_jobs
+from eventroute.plans import activity_jobs, host_jobs
+from eventroute.schemas import TOPIC_SCHEMA
 from tests.test_reports_brute_force import Routed, _host
 
 
@@ -63,3 +66,42 @@ def test_hourly_rollup_holds_every_reading(spark, routed):
     for key, values in expected.items():
         assert got[key][:3] == [len(values), min(values), max(values)]
         assert got[key][3] == pytest.approx(sum(values))
+
+
+def test_sessions_end_after_more_than_half_an_hour(spark, tmp_path):
+    # Made up for the test: seconds and microseconds of each host's records, null for no timestamp.
+    half = 1800
+    sent = {
+        "steady": [(0, 0), (half, 0), (2 * half, 0), (2 * half, 0), (3 * half, 1), (3 * half + 5, 0)],
+        "Steady": [(-half - 1, 0), (-1, 0), (half - 1, 1)],
+        "late": [(253402300799 - half, 0), (253402300799, 999999)],
+        "": [(half - 1, 999999), (half, 0), None, None],
+        None: [(0, 0)],
+    }
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for host, times in sent.items():
+        envelope = {"enriched": {"parsed": {"host": host, "device_type": "d", "time": "2024-03-01 00:00:00"}}}
+        for at in times:
+            moment = None if at is None else epoch + dt.timedelta(seconds=at[0], microseconds=at[1])
+            rows.append((None, bytearray(json.dumps(envelope).encode()), "t", 0, len(rows), moment, 0))
+    rows += [rows[0], rows[1], (None, None, "t", 0, len(rows), epoch, 0)]
+    spark.createDataFrame(rows, TOPIC_SCHEMA).write.parquet(f"{tmp_path}/topic_messages.parquet")
+    spark.createDataFrame(
+        [("d", "cf", "table", "x", 1, "Put")], "row_key string, family string, qualifier string, value string, version long, kind string"
+    ).write.parquet(f"{tmp_path}/mapping_cells.parquet")
+    got = activity_jobs.host_sessions(spark, str(tmp_path)).selectExpr(
+        "host", "unix_micros(session_start)", "unix_micros(session_end)", "records"
+    ).collect()
+    million = 1_000_000
+    assert {tuple(r) for r in got} == {
+        ("steady", 0, 2 * half * million, 4),
+        ("steady", 3 * half * million + 1, (3 * half + 5) * million, 2),
+        ("Steady", (-half - 1) * million, -million, 2),
+        ("Steady", (half - 1) * million + 1, (half - 1) * million + 1, 1),
+        ("late", (253402300799 - half) * million, (253402300799 - half) * million, 1),
+        ("late", 253402300799 * million + 999999, 253402300799 * million + 999999, 1),
+        ("", half * million - 1, half * million, 2),
+        ("", None, None, 2),
+    }
+    assert len(got) == 8

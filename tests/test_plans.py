@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from eventroute.plans import common, host_jobs
+from eventroute.plans import activity_jobs, common, host_jobs
 from eventroute.plans import topic_jobs as TJ
 from eventroute.sinks import warehouse as W
 from eventroute.plans import warehouse_jobs as WJ
@@ -26,8 +27,9 @@ def test_one_parse_per_message(spark, small):
     assert plan.count("regexp_extract") <= 2
 
 
-def test_load_context_reads_routed_rows_from_storage(spark, small):
-    plan = _optimized(host_jobs.critical_log_load_context(spark, small))
+@pytest.mark.parametrize("job", [host_jobs.critical_log_load_context, activity_jobs.host_sessions])
+def test_ordered_reports_read_routed_rows_from_storage(spark, small, job):
+    plan = _optimized(job(spark, small))
     assert "parseJson" not in plan and "parquet" not in plan
 
 
