warehouse_typed_view: read each destination's records alone

Symptom: Making the typed tables read all stored records once for every destination.
Evidence: Over 0.05 GB with seven destinations the query read 7,295,428 rows for 648,799 results; each of seven write stages scanned all 648,799 records and kept a part of them.
Fix: Records are stored by batch and destination, so a destination's columns are made from its own folders. Typed tables that were begun with records by batch only go on that way.
Effect: at 1 GB of input CPU 1349 -> 1313 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 1.90 GB, longest task 60 -> 65 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 5807 -> 5392 s, shuffle 0.01 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 37.17 -> 11.31 GB, longest task 97 -> 105 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1295 -> 1142 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 1.90 GB, longest task 60 -> 49 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -11,7 +11,8 @@ becomes text for both.
 
 A view per destination is switched to the new schema and folder in one catalog update.
 
-Layout below ``root``: ``records`` and ``places`` by batch, ``typed`` by destination and version,
+Layout below ``root``: ``records`` by batch and destination, so that a destination's typed columns
+are made without reading the others, ``places`` by batch, ``typed`` by destination and version,
 ``versions`` with one row for each switch, of which the newest counts.
 """
 
@@ -86,16 +87,31 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _replace_batches(rows: DataFrame, path: str, batches: Sequence[str], schema: str) -> None:
-    """Write ``rows`` by batch.  All of ``batches`` are replaced, also those that have no rows now."""
+def record_folders(spark: SparkSession, root: str) -> list[str]:
+    """The columns that the records below ``root`` are stored by.
+
+    Tables that were begun with records by batch only go on that way, as one table can't have both.
+    """
+    files = _read(spark, root + "/records", RECORDS).inputFiles()
+    return ["batch", "table"] if all("/table=" in file.rpartition("/batch=")[2] for file in files) else ["batch"]
+
+
+def _replace_batches(
+    rows: DataFrame, path: str, batches: Sequence[str], schema: str, folders: Sequence[str] = ("batch",)
+) -> None:
+    """Write ``rows`` by ``folders``, of which the first is the batch.
+
+    All of ``batches`` are replaced, also those that have no rows now.
+    """
     spark = rows.sparkSession
     stored = {row.batch for row in _read(spark, path, schema).select("batch").distinct().collect()} & set(batches)
     if stored:
         # Folders of partitions that get no rows stay as they are, so these are emptied first.
         nothing = spark.createDataFrame([], schema).drop("batch")
         for batch in stored:
-            nothing.write.mode("overwrite").parquet(f"{path}/batch={folder_name(batch)}")
-    rows.write.mode("append").partitionBy("batch").parquet(path)
+            emptied = nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            emptied.partitionBy(*folders[1:]).parquet(f"{path}/batch={folder_name(batch)}")
+    rows.write.mode("append").partitionBy(*folders).parquet(path)
 
 
 def current_versions(spark: SparkSession, root: str) -> dict[str, tuple[str, T.StructType]]:
@@ -113,7 +129,8 @@ def add_batches(records: DataFrame, root: str, name: str, batches: Sequence[str]
     spark = records.sparkSession
     again = _read(spark, root + "/places", PLACES).filter(F.col("batch").isin(list(batches))).select("table").distinct()
     rewritten = {row.table for row in again.collect()}
-    _replace_batches(records.select(*POSITION.names, "table", "record", "batch"), root + "/records", batches, RECORDS)
+    folders = record_folders(spark, root)
+    _replace_batches(records.select(*POSITION.names, "table", "record", "batch"), root + "/records", batches, RECORDS, folders)
     stored = spark.read.schema(RECORDS).parquet(root + "/records")
     fresh = stored.filter(F.col("batch").isin(list(batches)))
     parsed = fresh.select("batch", "table", F.parse_json("record").cast("map<string,variant>").alias("doc"))

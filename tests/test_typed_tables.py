@@ -6,6 +6,7 @@ import json
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventroute.plans.common import accepted, routed_deliveries
 from eventroute.plans.warehouse_jobs import warehouse_typed_view
@@ -59,6 +60,40 @@ def test_a_batch_that_comes_again_is_replaced(spark):
     assert found[1][1]["n"] == 1 and found[2][1]["n"] == 2.5
 
 
+def files_read(rows):
+    return {row[0] for row in rows.select(F.input_file_name()).distinct().collect()}
+
+
+def test_records_of_a_destination_are_read_alone(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/typed"
+    typed.add_batches(rows_of(spark, RECORDS), root, "typed_alone", ["a", "b/1"])
+    records = spark.read.schema(typed.RECORDS).parquet(root + "/records")
+    web, other = (files_read(records.filter(F.col("table") == table)) for table in ("web", "web "))
+    assert web and other and not web & other
+    assert "PartitionFilters: [isnotnull(table" in records.filter("table = 'web'")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tables_begun_with_records_by_batch_go_on(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/typed"
+    with monkeypatch.context() as before:
+        before.setattr(typed, "record_folders", lambda *_: ["batch"])
+        typed.add_batches(rows_of(spark, RECORDS[:3]), root, "typed_begun", ["a"])
+    typed.add_batches(rows_of(spark, RECORDS[3:]), root, "typed_begun", ["b/1"])
+    typed.add_batches(rows_of(spark, RECORDS[:2]), root, "typed_begun", ["a"])
+    found = stored(spark, root, "typed_begun")
+    assert sorted(found) == [1, 2, 4, 5]
+    assert found[1][1]["n"] == "1" and found[4][1]["n"] == "many"
+
+
+def test_a_batch_that_comes_again_empty_leaves_nothing(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/typed"
+    typed.add_batches(rows_of(spark, RECORDS[:3]), root, "typed_empty", ["a"])
+    typed.add_batches(rows_of(spark, RECORDS[:0]), root, "typed_empty", ["a"])
+    assert stored(spark, root, "typed_empty") == {}
+    typed.add_batches(rows_of(spark, RECORDS[3:]), root, "typed_empty", ["b/1"])
+    assert sorted(stored(spark, root, "typed_empty")) == [4, 5]
+
+
 def test_typed_view_loses_no_delivery(spark, odd):
     got = sorted((r.topic, r.partition, r.offset, r.table) for r in warehouse_typed_view(spark, odd).collect())
     wanted = accepted(routed_deliveries(spark, odd)).select("topic", "partition", "offset", "table").collect()
